@@ -26,7 +26,7 @@ LAYOUTS = ["table", "icons", "jsonld", "ajax", "months", "meta"]
 DEAD_MARKER = "offre-non-trouvee"
 
 # Fields every layout yields before assembly.
-RAW_FIELDS = ["date", "date_raw", "title", "location", "contractKind", "company", "description",
+RAW_FIELDS = ["date", "date_raw", "title", "location", "contractKind", "company", "description_markup",
               "remuneration", "reference", "sector", "jobKind_raw", "jobKind"]
 
 
@@ -229,7 +229,7 @@ def table_fields(v: dict[str, Column]) -> dict[str, Column]:
         "sector": ustrip(v["sector"]),
         "remuneration": ustrip(v["pay"]),
         "reference": ustrip(v["reference"]),
-        "description": description_of(_markup_by_ordinal(v["desc"])),
+        "description_markup": _markup_by_ordinal(v["desc"]),
         "jobKind_raw": F.lit(None).cast("string"),
         "jobKind": F.lit(FULL_TIME),
     }
@@ -249,7 +249,7 @@ def icons_fields(v: dict[str, Column]) -> dict[str, Column]:
         "remuneration": ustrip(v["pay"]),
         "reference": ustrip(after_last(v["reference"], ":")),
         "company": ustrip(v["company"]),
-        "description": description_of(_markup_by_ordinal(v["desc"])),
+        "description_markup": _markup_by_ordinal(v["desc"]),
         "jobKind_raw": job_kind_raw,
         "jobKind": normalize_job_kind(job_kind_raw),
     }
@@ -276,7 +276,7 @@ def jsonld_fields(v: dict[str, Column]) -> dict[str, Column]:
         "contractKind": criteria,
         "sector": ustrip(v["sector"]),
         "reference": ustrip(v["reference"]),
-        "description": description_of(F.array_join(markups_of(JSONLD_SECTION_PATH), "<br>")),
+        "description_markup": F.array_join(markups_of(JSONLD_SECTION_PATH), "<br>"),
         "remuneration": F.lit(""),
         "jobKind_raw": criteria,
         "jobKind": normalize_job_kind(criteria),
@@ -297,7 +297,7 @@ def ajax_fields(v: dict[str, Column]) -> dict[str, Column]:
         "reference": ustrip(v["reference"]),
         "remuneration": ustrip(after_first(v["pay"], ":")),
         "company": F.col("provider"),
-        "description": description_of(F.array_join(markups_of(AJAX_DESCRIPTION), "<br>")),
+        "description_markup": F.array_join(markups_of(AJAX_DESCRIPTION), "<br>"),
         "jobKind_raw": job_kind_raw,
         "jobKind": normalize_job_kind(job_kind_raw),
     }
@@ -315,7 +315,7 @@ def months_fields(v: dict[str, Column]) -> dict[str, Column]:
         "contractKind": ustrip(v["contract"]),
         "location": F.array_join(texts_of(MONTHS_ADDRESS), ", "),
         "reference": ustrip(after_last(F.col("url"), "=")),
-        "description": description_of(_markup_by_ordinal(v["desc"])),
+        "description_markup": _markup_by_ordinal(v["desc"]),
         "remuneration": F.lit(""),
         "jobKind_raw": F.lit(None).cast("string"),
         "jobKind": F.lit(FULL_TIME),
@@ -335,7 +335,7 @@ def meta_fields(v: dict[str, Column]) -> dict[str, Column]:
         "reference": ustrip(after_first(v["reference"], ":")),
         "remuneration": ustrip(after_first(v["pay"], ":")),
         "company": ustrip(v["company"]),
-        "description": description_of(_markup_by_ordinal(v["desc"])),
+        "description_markup": _markup_by_ordinal(v["desc"]),
         "jobKind_raw": F.lit(None).cast("string"),
         "jobKind": F.lit(FULL_TIME),
     }
@@ -379,7 +379,8 @@ def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None) -> Data
         staged = staged.withColumn("_aux", _case(aux_layouts, lambda L: LAYOUT_AUX[L](picked_values(L))))
     per_layout = {L: layout_fields(L) for L in layouts}
     cols = {f: _case(layouts, lambda L, f=f: per_layout[L][f]) for f in RAW_FIELDS}
-    return staged.withColumns(cols).drop("_parts", "_aux")
+    fields = staged.withColumns(cols).drop("_parts", "_aux")
+    return fields.withColumn("description", description_of(F.col("description_markup")))
 
 
 def assemble_offers(fields: DataFrame, skills: Column | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
-    Read from ``spark.checkpoint.dir``; jobs that need to cut lineage or keep
-    streaming state fail loudly when it is unset instead of falling back to a
-    machine-local folder.
+    Read from ``spark.checkpoint.dir``.  On a cluster, jobs that cut lineage
+    or keep streaming state fail loudly when it is unset instead of falling
+    back to a machine-local folder; a local-mode session gets a folder of its
+    own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        # A single-machine session (tests, local runs) may use a folder of its own.
+        path = tempfile.mkdtemp(prefix="jobfeed-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
