@@ -142,7 +142,7 @@ def plan_from_total(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     first = pages.where((F.col("role") == "listing") & (F.col("cursor") == 1)).join(sites, "provider", "inner")
     first = first.where(F.col("html").isNotNull() & ~is_partial_response(F.col("html")))
     docs = parse_pages(spread_for_parsing(first))
-    total = F.try_cast(ustrip(xstr(F.col("xml"), RESULT_COUNT)), "int")
+    total = ustrip(xstr(F.col("xml"), RESULT_COUNT)).try_cast("int")
     with_total = docs.select("page_id", "provider", "page_size", total.alias("total"))
     floor_rule, ceil = pages_from_total(F.col("total"), F.col("page_size"))
     # Pages whose body is missing still get a row, with NULL totals.
@@ -205,7 +205,7 @@ def robots_by_host(rules: DataFrame) -> DataFrame:
 
 def robots_allowed(host_rules: Column, path: Column) -> Column:
     """Whether the longest matching prefix (ties: smaller position) allows ``path``."""
-    matching = F.filter(host_rules, lambda r: F.when(r["wild"], path.rlike(r["pattern"]))
+    matching = F.filter(host_rules, lambda r: F.when(r["wild"], F.regexp_like(path, r["pattern"]))
                         .otherwise(path.startswith(r["prefix"])))
     best = F.try_element_at(F.array_sort(matching, lambda a, b: F.when(
         (a["len"] > b["len"]) | ((a["len"] == b["len"]) & (a["neg_pos"] > b["neg_pos"])), F.lit(-1))
