@@ -345,3 +345,86 @@ def reachable_pages(pages: DataFrame, seeds: DataFrame, max_depth: int = 50) ->
         frontier = nxt
     return reached.join(stored_urls, "url", "left") \
         .select("url", "provider", F.col("depth").cast("int"), F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) ---------------
+
+# Live pages: 2xx status and not a not-found redirect.
+FILTER_DEAD_PAGES_SQL = """
+SELECT page_id, provider, role, url, status
+FROM crawl_pages
+WHERE status BETWEEN 200 AND 299 AND NOT contains(url, 'offre-non-trouvee')
+"""
+
+# Expected POST bodies of offset-paged listings and whether one was sent.
+FORM_REQUESTS_SQL = """
+WITH posts AS (
+  SELECT r.provider, r.url, r.cursor, r.body AS sent,
+         'limitstart=' || CAST(r.cursor AS VARCHAR) || '&limit=' || CAST(p.page_size AS VARCHAR)
+           || '&option=com_offres' AS expected
+  FROM crawl_requests r JOIN site_profiles p USING (provider)
+  WHERE r.role = 'listing' AND r.method = 'POST' AND p.paging = 'offset_post')
+SELECT provider, url, cursor, min(expected) AS body,
+       bool_or(coalesce(sent = expected, false)) AS matches
+FROM posts GROUP BY provider, url, cursor
+"""
+
+# Partial responses of AJAX sites rewritten as an HTML table of their rows.
+UNWRAP_AJAX_SQL = """
+SELECT c.page_id,
+       '<html><body><table>'
+         || coalesce(list_filter(regexp_extract_all(c.html, '<!\\[CDATA\\[([\\s\\S]*?)\\]\\]>', 1),
+                                 lambda s: contains(s, '<tr'))[-1], '')
+         || '</table></body></html>' AS html_out
+FROM crawl_pages c JOIN site_profiles p USING (provider)
+WHERE p.layout = 'ajax' AND c.role = 'listing' AND c.html IS NOT NULL
+"""
+
+# One row per request identity (method, canonical url, body) with its first discovery.
+DEDUPE_REQUESTS_SQL = """
+WITH split AS (
+  SELECT *, regexp_replace(url, '#.*$', '') AS nf FROM crawl_requests),
+ident AS (
+  SELECT method,
+         CASE WHEN contains(nf, '?') THEN
+           split_part(nf, '?', 1) || '?' || array_to_string(list_transform(list_sort(list_transform(
+             string_split(substr(nf, strpos(nf, '?') + 1), '&'),
+             lambda q: {'n': split_part(q, '=', 1),
+                   'v': CASE WHEN contains(q, '=') THEN substr(q, strpos(q, '=') + 1) ELSE '' END,
+                   'r': q})), lambda s: s.r), '&')
+         ELSE nf END AS url,
+         coalesce(body, '') AS body, request_key, provider, discovered_at
+  FROM split)
+SELECT method, url, body,
+       first(request_key ORDER BY discovered_at, request_key) AS request_key,
+       first(provider ORDER BY discovered_at, request_key) AS provider,
+       count(*) AS discoveries,
+       min(discovered_at) AS first_seen
+FROM ident GROUP BY method, url, body
+"""
+
+# Requests the host's robots rules allow, for providers that obey them.
+FILTER_ROBOTS_SQL = """
+WITH rules AS (SELECT DISTINCT lower(host) AS host, position, allow, prefix FROM robots_rules),
+req AS (
+  SELECT row_number() OVER () AS rid, r.*,
+         lower(regexp_replace(regexp_replace(
+           regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) AS h,
+         CASE WHEN regexp_extract(url, '^(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)', 1) = '' THEN '/'
+              ELSE regexp_extract(url, '^(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)', 1) END
+           || regexp_extract(url, '^(?:[^:/?#]+:)?(?://[^/?#]*)?[^?#]*(\\?[^#]*)?', 1) AS path
+  FROM crawl_requests r),
+best AS (
+  SELECT req.rid, arg_max(rules.allow, (length(rules.prefix), -rules.position)) AS allow
+  FROM req JOIN rules ON rules.host = req.h
+  WHERE CASE WHEN contains(rules.prefix, '*')
+             THEN regexp_matches(req.path, '^' || array_to_string(
+                    list_transform(string_split(rules.prefix, '*'), lambda x: regexp_escape(x)), '.*'))
+             ELSE starts_with(req.path, rules.prefix) END
+  GROUP BY req.rid)
+SELECT req.request_key, req.provider, req.role, req.method, req.url, req.discovered_at
+FROM req
+LEFT JOIN site_profiles p ON p.provider = req.provider
+LEFT JOIN best ON best.rid = req.rid
+WHERE NOT coalesce(p.obey_robots, false) OR coalesce(best.allow, true)
+"""

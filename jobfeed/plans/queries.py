@@ -380,11 +380,11 @@ def upsert_offer_store(spark: SparkSession, d: str) -> DataFrame:
 
 
 def compact_offer_store(spark: SparkSession, d: str) -> DataFrame:
-    """The offer store rewritten with one row per uid."""
+    """The offer store rewritten with one row per uid; returns each uid's kept stamps."""
     compacted = ST.compact_offer_store(read_table(spark, d, "offer_store"))
     root = run_dir(spark, "offer_store_compact")
     sinks.rewrite_table(compacted, root)
-    return sinks.read_current(spark, root, OFFER_STORE)
+    return sinks.read_current(spark, root, OFFER_STORE).select("uid", "updated_at", "created_at")
 
 
 def _published_with_fetch(spark: SparkSession, d: str) -> DataFrame:

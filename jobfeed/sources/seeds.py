@@ -24,3 +24,16 @@ def expand_seeds(seeds: DataFrame) -> DataFrame:
     url = F.when(F.col("n").isNull(), F.col("url_template")) \
         .otherwise(F.replace(F.col("url_template"), F.lit(RANGE_MARK), F.col("n").cast("string")))
     return rows.select("provider", "seed_id", "role", F.col("n").cast("int").alias("n"), url.alias("url"))
+
+
+# Reference SQL (DuckDB): start request urls of every seed over its range.
+EXPAND_SEEDS_SQL = """
+WITH seeds AS (SELECT DISTINCT provider, seed_id, role, url_template, lo, hi FROM start_urls),
+ranged AS (
+  SELECT provider, seed_id, role, url_template, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS n
+  FROM seeds WHERE lo IS NOT NULL AND hi IS NOT NULL)
+SELECT provider, seed_id, role, CAST(NULL AS INTEGER) AS n, url_template AS url
+FROM seeds WHERE lo IS NULL OR hi IS NULL
+UNION ALL
+SELECT provider, seed_id, role, n, replace(url_template, '{n}', CAST(n AS VARCHAR)) AS url FROM ranged
+"""

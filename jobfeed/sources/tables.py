@@ -57,3 +57,18 @@ def read_pages(spark: SparkSession, data_dir: str, profiles: DataFrame | None =
     hosts = hosts.groupBy("host").agg(F.min("matched_provider").alias("matched_provider"))
     tagged = pages.withColumn("host", url_host(F.col("url")))
     return tagged.join(hosts, "host", "left").select(*pages.columns, "host", "matched_provider")
+
+
+# Reference SQL (DuckDB): pages tagged with their host and the provider owning it.
+READ_PAGES_SQL = """
+WITH hosts AS (
+  SELECT lower(seed_host) AS host, min(provider) AS matched_provider FROM site_profiles GROUP BY 1),
+tagged AS (
+  SELECT *, nullif(lower(regexp_replace(regexp_replace(
+           regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')), '')
+         AS host
+  FROM crawl_pages)
+SELECT t.page_id, t.request_key, t.provider, t.seed_id, t.role, t.url, t.status, t.cursor, t.fetched_at,
+       t.html, t.host, h.matched_provider
+FROM tagged t LEFT JOIN hosts h ON h.host = t.host
+"""
