@@ -18,6 +18,10 @@ UNICODE_SPACES = (
 )
 _UNICODE_SPACE_RUN = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_SPACES) + "]+"
 
+# Opening tags that become a line break: a name that starts with h and a
+# digit, or is exactly br, p, tr or li, in any case.
+LINE_BREAK_TAG = r"(?i)<(?:h[0-9][^\s/>]*|br|p|tr|li)(?=[\s/>])[^>]*>"
+
 # ASCII whitespace only: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
@@ -46,7 +50,7 @@ def html_to_text(c) -> Column:
     Escaped ``&amp;``, ``&lt;`` and ``&gt;`` are left as they are.
     """
     s = F.regexp_replace(col_of(c), _ASCII_SPACE_RUN, " ")
-    s = F.regexp_replace(s, r"(?i)<(h[0-9]|br|p|tr|li)[^>]*>", "\n")
+    s = F.regexp_replace(s, LINE_BREAK_TAG, "\n")
     s = F.regexp_replace(s, r"<[^>]+>", "")
     return ustrip(s)
 
