@@ -21,6 +21,7 @@ from jobfeed.functions.text import before_first, collapse_spaces, ustrip
 from jobfeed.functions.urls import strip_query
 from jobfeed.operators import extract as X
 from jobfeed.operators import links as L
+from jobfeed.operators import quality as QA
 from jobfeed.operators import stats as S
 from jobfeed.operators import store as ST
 from jobfeed.operators import validate as V
@@ -453,6 +454,16 @@ def refetch_history(spark: SparkSession, d: str) -> DataFrame:
     return S.refetch_history(_pages(spark, d))
 
 
+def offer_field_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Share of extracted offers with each field empty, per provider."""
+    return QA.offer_field_profile(_offers(spark, d))
+
+
+def listing_link_yield(spark: SparkSession, d: str) -> DataFrame:
+    """Offer links per listing page and the share leading to a live stored page, per provider and day."""
+    return QA.listing_link_yield(_pages(spark, d))
+
+
 def approx_distinct_offers(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct offers and companies per provider."""
     return S.approx_distinct_offers(_offers(spark, d))
