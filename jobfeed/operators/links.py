@@ -265,29 +265,38 @@ def listing_depth(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("n_links") == 0).alias("empty_pages"))
 
 
+def _candidate(kind: str, href: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), href.alias("href"))
+
+
 def link_candidates(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every request the stored listing pages point to, before filtering.
 
     Offer links become GET detail requests, next-page links GET listing
-    requests, and cursors of offset-paged sites POST listing requests.
+    requests, and cursors of offset-paged sites POST listing requests.  All
+    of a page's candidates are gathered into one array and exploded once,
+    so each page is parsed once for the three kinds.
     """
     sites = profiles.select("provider", "paging", "page_size")
     docs = listing_docs(pages.join(sites, "provider", "left"))
-    details = docs.select("provider", F.explode("hrefs").alias("href"), F.col("url").alias("base")) \
-        .select("provider", F.lit("detail").alias("role"), F.lit("GET").alias("method"),
-                resolve_url(F.col("base"), F.col("href")).alias("url"),
-                F.lit(None).cast("string").alias("body"), F.lit(None).cast("int").alias("cursor"))
-    nexts = docs.where(F.col("next_href").isNotNull()).select(
-        "provider", F.lit("listing").alias("role"), F.lit("GET").alias("method"),
-        resolve_url(F.col("url"), F.col("next_href")).alias("url"),
-        F.lit(None).cast("string").alias("body"), (F.col("cursor") + 1).alias("cursor"))
-    cursors = docs.where((F.col("paging") == "offset_post") & F.col("cursor").isNotNull()
-                         & (F.size("hrefs") > 0)) \
-        .withColumn("next_cursor", F.col("cursor") + F.col("page_size")) \
-        .select("provider", F.lit("listing").alias("role"), F.lit("POST").alias("method"), "url",
-                form_body(F.col("next_cursor"), F.col("page_size")).alias("body"),
-                F.col("next_cursor").alias("cursor"))
-    return details.unionByName(nexts).unionByName(cursors)
+    has_cursor = (F.col("paging") == "offset_post") & F.col("cursor").isNotNull() & (F.size("hrefs") > 0)
+    empty = F.array().cast("array<struct<kind:string,href:string>>")
+    items = F.concat(
+        F.transform("hrefs", lambda h: _candidate("detail", h)),
+        F.when(F.col("next_href").isNotNull(), F.array(_candidate("next", F.col("next_href")))).otherwise(empty),
+        F.when(F.coalesce(has_cursor, F.lit(False)), F.array(_candidate("cursor", F.lit(None).cast("string"))))
+        .otherwise(empty))
+    rows = docs.select("provider", "url", "cursor", "page_size", F.explode(items).alias("c"))
+    kind = F.col("c.kind")
+    next_cursor = F.col("cursor") + F.col("page_size")
+    return rows.select(
+        "provider",
+        F.when(kind == "detail", F.lit("detail")).otherwise(F.lit("listing")).alias("role"),
+        F.when(kind == "cursor", F.lit("POST")).otherwise(F.lit("GET")).alias("method"),
+        F.when(kind == "cursor", F.col("url")).otherwise(resolve_url(F.col("url"), F.col("c.href"))).alias("url"),
+        F.when(kind == "cursor", form_body(next_cursor, F.col("page_size"))).alias("body"),
+        F.when(kind == "next", F.col("cursor") + 1).when(kind == "cursor", next_cursor)
+        .otherwise(F.lit(None).cast("int")).alias("cursor"))
 
 
 def crawl_frontier(pages: DataFrame, requests: DataFrame, profiles: DataFrame, rules: DataFrame) -> DataFrame:

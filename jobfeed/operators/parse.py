@@ -212,14 +212,22 @@ def repair_html_udf(html: pd.Series) -> pd.DataFrame:
     )
 
 
+# The repair is a pure function, but it is declared non-deterministic so that
+# Spark treats its output as a barrier: the optimizer otherwise copies the
+# call into filters it infers or pushes down (for example the non-empty test
+# it derives from exploding a link array) and repairs every page twice.
+_repair_once = repair_html_udf.asNondeterministic()
+
+
 def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``xml``, ``spans`` and ``parse_error`` for each page, once.
 
     Runs the repair in Arrow batches on the executors; the page stays in its
-    partition, so no shuffle is introduced.  Persist the result when several
-    jobs read it.
+    partition, so no shuffle is introduced.  Filters on page columns must be
+    applied before this step (they are not pushed through it).  Persist the
+    result when several jobs read it.
     """
-    doc = repair_html_udf(F.col(html_col))
+    doc = _repair_once(F.col(html_col))
     return (
         pages.withColumn("_doc", doc)
         .withColumn("xml", F.col("_doc.xml"))
