@@ -15,6 +15,7 @@ from jobfeed.functions.dates import utc_day
 from jobfeed.functions.urls import resolve_url
 from jobfeed.operators.extract import is_live
 from jobfeed.operators.links import listing_docs
+from jobfeed.operators.validate import BAD_DATE, BAD_JOB_KIND, MISSING_FIELDS
 
 # Offer fields whose emptiness is profiled, in record order.
 PROFILED_FIELDS = ["date", "title", "location", "contractKind", "company", "description", "remuneration",
@@ -64,3 +65,19 @@ def listing_link_yield(pages: DataFrame) -> DataFrame:
         F.col("live_links").cast("long").alias("live_links"),
         (F.col("links") / F.col("listing_pages")).alias("links_per_page"),
         F.when(F.col("links") > 0, F.col("live_links") / F.col("links")).alias("live_share"))
+
+
+def reject_trend(validated: DataFrame) -> DataFrame:
+    """Per provider and UTC day of the page fetch: offers, accepted ones and
+    rejects by reason, so the day a site starts failing validation shows.
+
+    ``validated`` is the output of validation carrying ``fetched_at``.
+    """
+    code = F.col("reject_code")
+    return validated.groupBy("provider", utc_day(F.col("fetched_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_if(code.isNull()).alias("accepted"),
+        F.count_if(code == MISSING_FIELDS).alias("missing_fields"),
+        F.count_if(code == BAD_DATE).alias("bad_date"),
+        F.count_if(code == BAD_JOB_KIND).alias("bad_job_kind"))
+

@@ -61,13 +61,13 @@ def check_required(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_rules.select("page_id", "provider", missing_fields(with_rules).alias("missing"))
 
 
-def validate_offers(offers: DataFrame, profiles: DataFrame) -> DataFrame:
+def validate_offers(offers: DataFrame, profiles: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Normalise the contract, then check; adds ``reject_code``/``reject_detail``.
 
     Order: required fields (detail: names joined with ','), then a parsed
     date (detail: the date text), then job kind exactly ``Temps plein`` or
     ``Temps partiel`` (detail: the value).  A whitespace-only value counts as
-    present.
+    present.  ``keep`` names extra input columns to carry through.
     """
     normalised = offers.withColumn("contractKind", normalize_contract(F.col("contractKind")))
     with_rules = with_required(normalised, profiles)
@@ -80,7 +80,8 @@ def validate_offers(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     detail = (F.when(F.size("_missing") > 0, F.array_join("_missing", ","))
               .when(F.col("date").isNull(), F.col("date_raw"))
               .when(~job_ok, F.col("jobKind")))
-    return checked.withColumns({"reject_code": code, "reject_detail": detail}).select(*VALIDATED_COLUMNS)
+    return checked.withColumns({"reject_code": code, "reject_detail": detail}) \
+        .select(*VALIDATED_COLUMNS, *(keep or []))
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -464,6 +464,12 @@ def listing_link_yield(spark: SparkSession, d: str) -> DataFrame:
     return QA.listing_link_yield(_pages(spark, d))
 
 
+def reject_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted and rejected offers by reason, per provider and UTC day of fetch."""
+    offers = _offers(spark, d, keep=["fetched_at"])
+    return QA.reject_trend(V.validate_offers(offers, _profiles(spark, d), keep=["fetched_at"]))
+
+
 def approx_distinct_offers(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct offers and companies per provider."""
     return S.approx_distinct_offers(_offers(spark, d))

@@ -42,6 +42,21 @@ def test_offer_field_profile_counts_empty_fields(spark, data_dir):
         assert got[key][2] == pytest.approx(share)
 
 
+def test_reject_trend_counts_validation_outcomes(spark, data_dir):
+    pages = pd.read_parquet(os.path.join(data_dir, "crawl_pages.parquet"), columns=["page_id", "fetched_at"])
+    fetched = {int(p): t for p, t in zip(pages.page_id, pages.fetched_at)}
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    outcomes = [None, "missing_fields", "bad_date", "bad_job_kind"]
+    for r in Q.validate_offers(spark, data_dir).collect():
+        day = fetched[r.page_id].tz_convert("UTC").date()
+        counts = want[(r.provider, day)]
+        counts[0] += 1
+        counts[1 + outcomes.index(r.reject_code)] += 1
+    got = {(r.provider, r.day): [r.offers, r.accepted, r.missing_fields, r.bad_date, r.bad_job_kind]
+           for r in Q.reject_trend(spark, data_dir).collect()}
+    assert got == dict(want)
+
+
 def test_listing_link_yield_matches_a_hand_scan(spark, data_dir):
     pages = pd.read_parquet(os.path.join(data_dir, "crawl_pages.parquet"))
     live = {u for u, s in zip(pages.url, pages.status)
