@@ -128,8 +128,8 @@ def advance_cursors(pages: DataFrame, profiles: DataFrame) -> DataFrame:
 def pages_from_total(total: Column, size: Column) -> tuple[Column, Column]:
     """(floor rule, true ceiling) page counts for ``total`` offers of ``size`` per page.
 
-    The floor rule is the source's: ``total div size``, plus one only when
-    ``size`` divides ``total``.
+    The floor rule is the one the sites' load-everything requests use:
+    ``total div size``, plus one only when ``size`` divides ``total``.
     """
     floor_rule = (F.floor(total / size) + F.when(F.pmod(total, size) == 0, 1).otherwise(0)).cast("int")
     ceil = F.ceil(total / size).cast("int")
