@@ -34,6 +34,12 @@ STATE = T.StructType([T.StructField("last_emitted", T.TimestampType())])
 _COLS = [f.name for f in OUTPUT.fields]
 
 
+def _first_per_instant(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows ordered by discovery time, one per instant: the smallest request key."""
+    ordered = rows.sort_values(["discovered_at", "request_key"], kind="stable")
+    return ordered.drop_duplicates("discovered_at", keep="first")
+
+
 def _emitter(horizon: dt.timedelta):
     horizon_td = pd.Timedelta(horizon)
 
@@ -41,8 +47,12 @@ def _emitter(horizon: dt.timedelta):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["discovered_at", "request_key"], kind="stable")
+        # Of the rows discovered at one instant only the one with the smallest
+        # request key can start an episode, so each chunk is cut to one row
+        # per instant as it arrives: a request rediscovered many times at
+        # once costs one row, not one per discovery.
+        rows = pd.concat([_first_per_instant(b[_COLS]) for b in batches], ignore_index=True)
+        rows = _first_per_instant(rows)
         last = pd.Timestamp(state.get[0]) if state.exists else None
         keep = []
         for i, t in enumerate(rows["discovered_at"]):
