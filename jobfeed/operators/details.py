@@ -21,9 +21,9 @@ from jobfeed.operators.parse import outer_markup, parse_pages, spread_for_parsin
 # read with one XPath evaluation.
 HEADING_AND_COUNT = f"concat(string((//h1)[1]/text()[1]), '{SEP}', count(//h1))"
 
-# Label cells: a td with a following td in the same row; and that value cell.
-LABEL_CELLS = "//td[following-sibling::td]"
-VALUE_CELLS = "//td[following-sibling::td]/following-sibling::td[1]"
+# Every table cell; label cells and their next sibling cells are found from
+# the cells' spans.
+TABLE_CELLS = "//td"
 
 # Icon elements: an i whose class holds a token starting with 'fa-'.
 ICON_ELEMENTS = "//i[contains(concat(' ', normalize-space(@class)), ' fa-')]"
@@ -63,20 +63,49 @@ def _text_of(ordinal: Column) -> Column:
     return ustrip(markup_text(outer_markup(F.col("xml"), F.col("spans"), ordinal)))
 
 
+def _span_start(ordinal: Column) -> Column:
+    return F.element_at(F.col("spans"), ordinal * 2 - 1)
+
+
+def _span_end(ordinal: Column) -> Column:
+    return F.element_at(F.col("spans"), ordinal * 2)
+
+
+def _parent(ordinal: Column) -> Column:
+    """Ordinal of the element's parent: the nearest earlier element whose span
+    encloses it (0, the document root, when there is none)."""
+    earlier = F.when(ordinal > 1, F.sequence(ordinal - 1, F.lit(1), F.lit(-1))) \
+        .otherwise(F.array().cast("array<int>"))
+    enclosing = F.filter(earlier, lambda p: _span_end(p) >= _span_end(ordinal))
+    return F.coalesce(F.try_element_at(enclosing, F.lit(1)), F.lit(0))
+
+
 def label_pairs(pages: DataFrame) -> DataFrame:
-    """Label cells (text ending in ':') and the text of the cell after each.
+    """Label cells (text ending in ':') and the text of the next sibling cell.
 
-    One row per label in document order; ``position`` counts labels only.
-    Label and value ordinals are read with one path each and zipped: every
-    label cell has exactly one next cell, so the two lists align.
+    All cells of a page are read with one path; each cell's parent comes
+    from the element spans, and a label's value is the first later cell,
+    outside the label, with the same parent (XPath's
+    ``following-sibling::td[1]``).  One row per label in document order;
+    ``position`` counts labels only.
     """
     docs = parse_pages(spread_for_parsing(pages.select("page_id", "html")))
-    pairs = F.arrays_zip(_ordinals(LABEL_CELLS).alias("l"), _ordinals(VALUE_CELLS).alias("v"))
-    texts = F.transform(pairs, lambda p: F.struct(_text_of(p["l"]).alias("label"),
-                                                  _text_of(p["v"]).alias("value")))
+    cells = F.transform(_ordinals(TABLE_CELLS), lambda o: F.struct(
+        o.alias("o"), _parent(o).alias("parent"), _span_start(o).alias("start"), _span_end(o).alias("end"),
+        _text_of(o).alias("text")))
+    staged = docs.select("page_id", cells.alias("_cells"))
+
+    def value_of(c: Column) -> Column:
+        siblings = F.filter(F.col("_cells"), lambda v: (v["o"] > c["o"]) & (v["start"] >= c["end"])
+                            & (v["parent"] == c["parent"]))
+        return F.try_element_at(siblings, F.lit(1))
+
+    pairs = F.transform(F.filter(F.col("_cells"), lambda c: c["text"].endswith(":")),
+                        lambda c: F.struct(c["text"].alias("label"), value_of(c)["text"].alias("value"),
+                                           value_of(c).isNotNull().alias("has_value")))
     # Labels are numbered inside the page's own array, so no shuffle is needed.
-    labels = F.filter(texts, lambda t: t["label"].endswith(":"))
-    return docs.select("page_id", F.posexplode(labels).alias("pos", "c")).select(
+    labels = F.filter(pairs, lambda p: p["has_value"])
+    return staged.select("page_id", F.posexplode(labels).alias("pos", "c")).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("position"),
         F.col("c.label").alias("label"), F.col("c.value").alias("value"))
 

@@ -174,3 +174,31 @@ def test_labelled_fields(spark, data_dir, pages, layouts):
             want[(int(r.page_id), i + 1)] = (label, value)
     got = {(r.page_id, r.position): (r.label, r.value) for r in Q.labelled_fields(spark, data_dir).collect()}
     assert got == want
+
+
+def test_label_cells_with_nested_tables(spark):
+    import datetime as dt
+
+    from jobfeed.operators.details import label_pairs
+    from jobfeed.schema import CRAWL_PAGES
+
+    # Made-up detail pages: a label cell holding its own label table, a th
+    # between a label and its value, a label with no next cell, and a value
+    # cell holding a nested table.
+    pages_html = [
+        "<table><tr><td><table><tr><td>Lieu :</td><td>Lyon</td></tr></table>Poste :</td><td>Cariste</td></tr>"
+        "<tr><td>Contrat :</td><th>x</th><td>CDD</td></tr><tr><td>Seul :</td></tr></table>",
+        "<table><tr><td>Nom :</td><td><table><tr><td>A :</td><td>1</td></tr></table>B</td></tr></table>",
+        "<p>pas de table</p>",
+    ]
+    rows = [(i, f"k{i}", "site", 2, "detail", f"https://site.example/o/{i}", 200, None, dt.datetime(2026, 1, 1), h)
+            for i, h in enumerate(pages_html)]
+    got = {(r.page_id, r.position): (r.label, r.value)
+           for r in label_pairs(spark.createDataFrame(rows, CRAWL_PAGES)).collect()}
+    want = {}
+    for i, h in enumerate(pages_html):
+        for n, (_, label, value) in enumerate(sorted(scan(h).pairs)):
+            want[(i, n + 1)] = (label, value)
+    assert want[(0, 1)] == ("Lieu :LyonPoste :", "Cariste") and want[(0, 2)] == ("Lieu :", "Lyon")
+    assert want[(0, 3)] == ("Contrat :", "CDD") and (0, 4) not in want
+    assert got == want
