@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.functions.dates import utc_day
+from jobfeed.functions.text import collapse_spaces
 from jobfeed.functions.urls import resolve_url
 from jobfeed.operators.extract import is_live
 from jobfeed.operators.links import listing_docs
@@ -81,3 +82,27 @@ def reject_trend(validated: DataFrame) -> DataFrame:
         F.count_if(code == BAD_DATE).alias("bad_date"),
         F.count_if(code == BAD_JOB_KIND).alias("bad_job_kind"))
 
+
+def _match_key(c: str):
+    """Lower-cased text with whitespace runs collapsed, for matching reposts."""
+    return F.lower(collapse_spaces(F.col(c)))
+
+
+def offer_reposts(offers: DataFrame) -> DataFrame:
+    """Offers posted by several providers: same title, company and location
+    once lower-cased and whitespace-collapsed (all three non-empty).
+
+    One row per (title, company, location) and provider of such a group:
+    offers that provider holds for it and its smallest uid.  Both steps are
+    map-side combined aggregates, and a group has at most one row per
+    provider, so a very common title never gathers its offers in one place.
+    """
+    keyed = offers.select(_match_key("title").alias("title_key"), _match_key("company").alias("company_key"),
+                          _match_key("location").alias("location_key"), "provider", "uid") \
+        .where((F.col("title_key") != "") & (F.col("company_key") != "") & (F.col("location_key") != ""))
+    keys = ["title_key", "company_key", "location_key"]
+    per_provider = keyed.groupBy(*keys, "provider").agg(
+        F.count(F.lit(1)).alias("offers"), F.min("uid").alias("first_uid"))
+    shared = per_provider.groupBy(*keys).agg(F.count(F.lit(1)).alias("providers")).where(F.col("providers") > 1)
+    return per_provider.join(shared, keys, "inner").select(*keys, "provider", "providers", "offers", "first_uid")
+

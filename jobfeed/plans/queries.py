@@ -470,6 +470,11 @@ def reject_trend(spark: SparkSession, d: str) -> DataFrame:
     return QA.reject_trend(V.validate_offers(offers, _profiles(spark, d), keep=["fetched_at"]))
 
 
+def offer_reposts(spark: SparkSession, d: str) -> DataFrame:
+    """Offers with the same title, company and location posted by several providers."""
+    return QA.offer_reposts(_offers(spark, d))
+
+
 def approx_distinct_offers(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct offers and companies per provider."""
     return S.approx_distinct_offers(_offers(spark, d))
