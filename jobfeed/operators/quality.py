@@ -8,7 +8,7 @@ holding most of the pages adds rows to a partial sum, not to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobfeed.functions.dates import utc_day
@@ -94,8 +94,9 @@ def offer_reposts(offers: DataFrame) -> DataFrame:
 
     One row per (title, company, location) and provider of such a group:
     offers that provider holds for it and its smallest uid.  Both steps are
-    map-side combined aggregates, and a group has at most one row per
-    provider, so a very common title never gathers its offers in one place.
+    map-side combined aggregate followed by a window over groups of at most
+    one row per provider, so a very common title never gathers its offers in
+    one place, and each page is parsed once.
     """
     keyed = offers.select(_match_key("title").alias("title_key"), _match_key("company").alias("company_key"),
                           _match_key("location").alias("location_key"), "provider", "uid") \
@@ -103,6 +104,8 @@ def offer_reposts(offers: DataFrame) -> DataFrame:
     keys = ["title_key", "company_key", "location_key"]
     per_provider = keyed.groupBy(*keys, "provider").agg(
         F.count(F.lit(1)).alias("offers"), F.min("uid").alias("first_uid"))
-    shared = per_provider.groupBy(*keys).agg(F.count(F.lit(1)).alias("providers")).where(F.col("providers") > 1)
-    return per_provider.join(shared, keys, "inner").select(*keys, "provider", "providers", "offers", "first_uid")
+    # A window over the group keys holds at most one row per provider.
+    providers = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return per_provider.withColumn("providers", providers).where(F.col("providers") > 1) \
+        .select(*keys, "provider", "providers", "offers", "first_uid")
 
