@@ -118,8 +118,18 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:
-    """Write a table into the job's shared folder and read it back, which cuts its lineage."""
-    df.write.parquet(path)
+    """Write a table into the job's shared folder and read it back, which cuts its lineage.
+
+    The shuffle files behind the table are freed as soon as it is written, so a
+    job of several steps needs disk for its largest step only.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
