@@ -20,6 +20,9 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values evenly (the splitmix64 finaliser)."""
@@ -99,6 +102,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     return Words(span_hashes(codes, begin, end), begin, end, np.searchsorted(begin, offsets))
 
 
+def spaced_words(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words in lower case, each after one space, with a last space; and where each word's space is."""
+    lengths = words.end - words.begin
+    heads = np.append(0, np.cumsum(lengths + 1))
+    is_letter = np.ones(heads[-1] + 1, bool)
+    is_letter[heads] = False
+    out = np.full(len(is_letter), ord(" "), np.uint8)
+    out[is_letter] = LOWER[data[~IS_SPACE[data]]]
+    return out, heads[:-1]
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Word positions where a run of ``size`` words of one text starts, with the runs' hashes."""
     start = np.arange(len(words.hashes))
