@@ -7,10 +7,11 @@ given up as soon as the posterior chance that it reaches the wanted similarity
 falls below ``miss``.  What survives is checked on the full sets, so every
 link is exact.
 
-Inside a band bucket nobody is paired with everybody.  Members are compared
-with a leader; buckets whose members then all hang together are done, and the
-others get eight times as many leaders each round until every pair that is
-still in different groups has been compared.
+Inside a band bucket nobody is paired with everybody.  Each document is first
+compared with a few others from its buckets, which joins nearly all of a large
+group.  Buckets whose members then hang together are done.  In the others,
+members are compared with a leader, then with eight times as many each round,
+until every pair that is still in different groups has been compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobfeed.llm.graph import components
@@ -30,6 +31,7 @@ from jobfeed.session import run_dir
 
 BANDS, BAND_ROWS = 32, 4  # a pair at similarity 0.75 shares no band with a chance of 5e-6
 BATCH = 16
+FIRST_TRIES = 4
 SET_KEY = ["n_shingles", "set_a", "set_b"]
 
 
@@ -122,6 +124,30 @@ def verify(pairs: DataFrame, items: DataFrame, percent: int, miss: float) -> Dat
     return with_both(likely, "shingles").mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
 
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _with_a_few(members: DataFrame) -> DataFrame:
+    """Pair each document with one other member of its buckets in each of FIRST_TRIES random orders."""
+    orders = [f"order{k}" for k in range(FIRST_TRIES)]
+    heads = members.groupBy("bucket").agg(*(
+        F.min(F.struct(F.xxhash64("doc", F.lit(k)).alias("rank"), "doc")).alias(o) for k, o in enumerate(orders)))
+    tries = members.join(heads, "bucket").groupBy("doc").agg(*(
+        F.min(F.when(F.col(f"{o}.doc") != F.col("doc"), F.col(o))).alias(o) for o in orders))
+    return (tries.select("doc", F.explode(F.array(*(f"{o}.doc" for o in orders))).alias("other"))
+            .where("other IS NOT NULL").select(*_pair("doc", "other")).distinct())
+
+
+def _with_leaders(members: DataFrame, leaders_each: int) -> tuple[DataFrame, DataFrame]:
+    """Pair each bucket's leaders with its members in other groups, and return the members left without leaders."""
+    leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(leaders_each)).alias("slice"))
+               .agg(F.min(F.struct("doc", "part")).alias("leader")).select("bucket", "leader.*")
+               .toDF("bucket", "leader", "leader_part"))
+    pairs = members.join(leaders, "bucket").where("part <> leader_part").select(*_pair("doc", "leader")).distinct()
+    return pairs, members.join(leaders.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti")
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75, miss: float = 1e-6) -> DataFrame:
     """Group the documents (doc_id, text) whose shingle sets are at least ``percent`` similar.
 
@@ -148,25 +174,23 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75, miss:
                   .mapInArrow(partial(_sets, words=words), "doc long, signature binary, shingles binary"),
                   f"{folder}/items")
 
-    links, step, leaders_each = None, 0, 1
+    links, parts, step, leaders_each = None, None, 0, 0
     while not members.isEmpty():
-        leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(leaders_each)).alias("slice"))
-                   .agg(F.min(F.struct("doc", "part")).alias("leader")).select("bucket", "leader.*")
-                   .toDF("bucket", "leader", "leader_part"))
-        pairs = (members.join(leaders, "bucket").where("part <> leader_part")
-                 .select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct())
+        if leaders_each:
+            pairs, rest = _with_leaders(members, leaders_each)
+        else:
+            pairs, rest = _with_a_few(members), members
         found = saved(verify(pairs, items, percent, miss), f"{folder}/links-{step}")
         links = found if links is None else links.union(found)
         parts = components(links, f"{folder}/parts-{step}")
-        rest = (members.join(leaders.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti")
-                .select("bucket", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
+        rest = (rest.select("bucket", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
                 .select("bucket", "doc", F.coalesce("component", "doc").alias("part")))
         open_ = rest.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-        step, leaders_each = step + 1, leaders_each * 8
+        step, leaders_each = step + 1, max(1, leaders_each * 8)
         members = saved(rest.join(open_.select("bucket"), "bucket", "left_semi"), f"{folder}/members-{step}")
 
     groups = classes.select(*SET_KEY, "doc")
-    if links is not None:
+    if parts is not None:
         groups = groups.join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
             *SET_KEY, F.coalesce("component", "doc").alias("doc"))
     return (sketches.join(groups, SET_KEY, "left")
