@@ -22,7 +22,7 @@ FULL_TIME = "Temps plein"
 PART_TIME = "Temps partiel"
 
 # (?i) in Java folds ASCII letters only, so "É" never matches "é".
-_CONTRACT_PATTERN = "(?i)(" + "|".join(k.replace(" ", "\\x20") for k in CONTRACT_KEYWORDS) + ")"
+_CONTRACT_PATTERN = "(?i)(" + "|".join(CONTRACT_KEYWORDS) + ")"
 
 
 def normalize_contract(c) -> Column:

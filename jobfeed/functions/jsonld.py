@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from jobfeed.functions.text import col_of
 
 _STRING = r'"((?:[^"\\]|\\.)*)"'
-# One match per JSON string token; when the token is a key, groups 3 and 4
-# hold its value: a string (group 3) or a scalar literal (group 4).
+_FLAT = r'(?:[^\[\]{}"]|"(?:[^"\\]|\\.)*")*'
+# One match per JSON string token; when the token is a key, groups 3 to 5 hold
+# its value: a string (group 3), a scalar literal (group 4), or an array or
+# object without further ones inside (group 5, which is only looked at, so
+# that keys inside it are matched too).
 _TOKEN = (
     _STRING
-    + r'(?:\s*(:)\s*(?:"((?:[^"\\]|\\.)*)"|(-?[0-9][^,}\]\s]*|true|false|null))?)?'
+    + r'(?:\s*(:)\s*(?:"((?:[^"\\]|\\.)*)"|(-?[0-9][^,}\]\s]*|true|false|null)'
+    + r"|(?=(\[" + _FLAT + r"\]|\{" + _FLAT + r"\})))?)?"
 )
 
 
@@ -30,7 +34,9 @@ def json_key_values(c) -> Column:
     colons = F.regexp_extract_all(col, F.lit(_TOKEN), 2)
     strings = F.regexp_extract_all(col, F.lit(_TOKEN), 3)
     scalars = F.regexp_extract_all(col, F.lit(_TOKEN), 4)
-    zipped = F.arrays_zip(keys.alias("k"), colons.alias("c"), strings.alias("s"), scalars.alias("n"))
+    nested = F.regexp_extract_all(col, F.lit(_TOKEN), 5)
+    zipped = F.arrays_zip(keys.alias("k"), colons.alias("c"), strings.alias("s"), scalars.alias("n"),
+                          nested.alias("j"))
     return F.filter(zipped, lambda z: z["c"] == ":")
 
 
@@ -43,6 +49,7 @@ def last_value(pairs: Column, key: str) -> Column:
     hits = F.filter(pairs, lambda z: z["k"] == key)
     last = F.try_element_at(hits, F.lit(-1))
     value = F.when(last["s"] != "", _unescape(last["s"])) \
+        .when(last["j"] != "", last["j"]) \
         .when(last["n"].isin("null"), F.lit("")) \
         .otherwise(last["n"])
     return F.coalesce(value, F.lit(""))
@@ -51,6 +58,8 @@ def last_value(pairs: Column, key: str) -> Column:
 def jsonld_values(script, keys: list[str]) -> dict[str, Column]:
     """Values for ``keys`` from one JSON-LD script text ('' if absent or invalid)."""
     text = col_of(script)
-    valid = F.try_parse_json(text).isNotNull()
+    # The variant parser refuses an object that repeats a key, the path reader doesn't.
+    valid = F.try_parse_json(text).isNotNull() | (
+        F.get_json_object(text, "$").isNotNull() & text.rlike(r"[}\]]\s*$"))
     pairs = json_key_values(text)
     return {k: F.when(valid, last_value(pairs, k)).otherwise(F.lit("")) for k in keys}

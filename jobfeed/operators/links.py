@@ -25,14 +25,16 @@ NEXT_LINK = ("(//a[(contains(concat(' ', normalize-space(@rel), ' '), ' next ')
 PAGER_LINKS = f"//nav[{has_class('pagination')}]//a/@href"
 RESULT_COUNT = f"//div[{has_class('result-count')}]//h3//span"
 
-# Form fields of an offset-paged listing request, in body order.
-FORM_TEMPLATE = ("limitstart", "limit", "option")
+PARTIAL_ROOT = r"(?s)^\x{FEFF}?\s*(?:<\?xml.*?\?>\s*)?(?:<!--.*?-->\s*)*<partial-response\b"
 FORM_OPTION = "com_offres"
 
 
 def is_partial_response(html: Column) -> Column:
-    """XML partial responses (AJAX listing updates) rather than HTML pages."""
-    return F.coalesce(html.rlike(r"^\s*<\?xml") | html.contains("<partial-response"), F.lit(False))
+    """XML partial responses (AJAX listing updates) rather than HTML pages.
+
+    Only the root element tells: XHTML pages start with an XML declaration too.
+    """
+    return F.coalesce(html.rlike(PARTIAL_ROOT), F.lit(False))
 
 
 def unwrap_cdata_rows(html: Column) -> Column:
@@ -103,9 +105,9 @@ ONCLICK_URL = r"""(?:location(?:\.href)?|window\.open\()\s*=?\s*['"]([^'"]+)['"]
 def onclick_links(pages: DataFrame) -> DataFrame:
     """URLs assigned in ``onclick`` handlers, query string dropped, resolved.
 
-    Only pages whose body mentions ``onclick`` are parsed.
+    Only pages whose body mentions ``onclick``, in any case, are parsed.
     """
-    candidates = pages.where(F.col("html").isNotNull() & F.col("html").contains("onclick")) \
+    candidates = pages.where(F.col("html").isNotNull() & F.col("html").rlike("(?i)onclick")) \
         .select("page_id", "url", "html")
     docs = parse_pages(spread_for_parsing(candidates))
     handlers = docs.select("page_id", "url",
@@ -323,37 +325,38 @@ def link_edges(pages: DataFrame) -> DataFrame:
         .select("src_url", resolve_url(F.col("src_url"), F.col("href")).alias("dst_url")).distinct()
 
 
-def reachable_pages(pages: DataFrame, seeds: DataFrame, max_depth: int = 50) -> DataFrame:
-    """Urls reachable from the seed pages by links, with least depth.
+def reachable_pages(pages: DataFrame, seeds: DataFrame, max_depth: int | None = 50) -> DataFrame:
+    """Urls reachable from the seed pages by at most ``max_depth`` links, with least depth.
 
-    Breadth-first: each round joins the frontier to the link edges and drops
-    urls already reached.  The reached set is checkpointed every round so
-    the plan stays one round deep; the loop ends on an empty frontier (cycles
-    end there) or fails loudly past ``max_depth``.
+    ``max_depth`` of None walks to the end.  Only pages with links of their
+    own are walked, breadth-first: each round joins the frontier to the link
+    edges and drops urls already reached.  Urls without links, by far the
+    most, are attached in one join at the end.
     """
     stored_urls = pages.select("url").where(F.col("url").isNotNull()).distinct() \
         .withColumn("stored", F.lit(True))
     edges = link_edges(pages).checkpoint()
+    walked = edges.join(edges.select(F.col("src_url").alias("dst_url")).distinct(), "dst_url", "left_semi")
     start = seeds.select("provider", "url").join(stored_urls.select("url"), "url", "inner") \
         .groupBy("url").agg(F.min("provider").alias("provider")).withColumn("depth", F.lit(0))
     reached = start.checkpoint()
-    frontier = reached
-    depth = 0
-    while True:
-        nxt = frontier.join(edges, frontier["url"] == edges["src_url"], "inner") \
+    frontier, depth = reached, 0
+    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
+        depth += 1
+        nxt = frontier.join(walked, frontier["url"] == walked["src_url"], "inner") \
             .select(F.col("dst_url").alias("url"), "provider")
-        nxt = nxt.join(reached.select("url"), "url", "left_anti") \
+        frontier = nxt.join(reached.select("url"), "url", "left_anti") \
             .groupBy("url").agg(F.min("provider").alias("provider")) \
-            .withColumn("depth", F.lit(depth + 1)).checkpoint()
-        if nxt.isEmpty():
-            break
-        depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"reachable_pages: links go deeper than max_depth={max_depth}")
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return reached.join(stored_urls, "url", "left") \
-        .select("url", "provider", F.col("depth").cast("int"), F.coalesce("stored", F.lit(False)).alias("stored"))
+            .withColumn("depth", F.lit(depth)).checkpoint()
+        reached = reached.unionByName(frontier).checkpoint()
+    linked = reached.join(edges, reached["url"] == edges["src_url"], "inner") \
+        .select(F.col("dst_url").alias("url"), "provider", (F.col("depth") + 1).alias("depth"))
+    if max_depth is not None:
+        linked = linked.where(F.col("depth") <= max_depth)
+    return reached.unionByName(linked).groupBy("url").agg(F.min(F.struct("depth", "provider")).alias("first")) \
+        .join(stored_urls, "url", "left") \
+        .select("url", "first.provider", F.col("first.depth").cast("int").alias("depth"),
+                F.coalesce("stored", F.lit(False)).alias("stored"))
 
 
 # -- reference SQL (DuckDB, tables registered as views by name) ---------------

@@ -78,7 +78,8 @@ def _text(s: str) -> str:
 
 
 def _attr(s: str) -> str:
-    return _text(s).replace('"', "&quot;")
+    """Attribute text that an XML reader gives back as written, white space included."""
+    return _text(s).replace('"', "&quot;").replace("\t", "&#9;").replace("\n", "&#10;").replace("\r", "&#13;")
 
 
 class _Repairer(HTMLParser):
@@ -246,14 +247,11 @@ def outer_markup(xml: Column, spans: Column, ordinal: Column) -> Column:
 
 
 def spread_for_parsing(pages: DataFrame, key: str = "page_id") -> DataFrame:
-    """Give the CPU-bound repair at least one task per core.
+    """Deal pages to ``spark.jobfeed.parsePartitions`` tasks before the CPU-bound repair.
 
-    A large crawl is read in many file splits and is left as it is.  A scan
-    with fewer splits than the cluster has cores (a few big row groups) is
-    hash-partitioned on the page key first, which is deterministic on retry.
+    A large crawl is read in many file splits and needs no shuffle: leave the
+    setting unset.  Set it where the input has fewer splits than there are
+    cores, such as a few files of one row group each.
     """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, key)
+    partitions = pages.sparkSession.conf.get("spark.jobfeed.parsePartitions", None)
+    return pages.repartition(int(partitions), key) if partitions else pages

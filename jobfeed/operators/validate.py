@@ -102,6 +102,6 @@ def stamp_offers(accepted_rows: DataFrame, now: dt.datetime | None = None) -> Da
     return accepted_rows.withColumns({"created_at": instant, "updated_at": instant})
 
 
-def published_rows(validated: DataFrame, now: dt.datetime | None) -> DataFrame:
-    """Accepted rows, stamped, in the published column order."""
-    return stamp_offers(accepted(validated), now).select(*OFFER_COLUMNS)
+def published_rows(validated: DataFrame, now: dt.datetime | None, keep: list[str] | None = None) -> DataFrame:
+    """Accepted rows, stamped, in the published column order, with the extra columns in ``keep``."""
+    return stamp_offers(accepted(validated), now).select(*OFFER_COLUMNS, *(keep or []))

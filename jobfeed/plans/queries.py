@@ -390,10 +390,8 @@ def compact_offer_store(spark: SparkSession, d: str) -> DataFrame:
 
 def _published_with_fetch(spark: SparkSession, d: str) -> DataFrame:
     """Published rows plus the fetch time of their page."""
-    offers = _offers(spark, d, keep=["fetched_at"])
-    fetched = offers.select("page_id", "fetched_at")
-    validated = V.validate_offers(offers.drop("fetched_at"), _profiles(spark, d))
-    return V.published_rows(validated, DEFAULT_NOW).join(fetched, "page_id", "inner")
+    validated = V.validate_offers(_offers(spark, d, keep=["fetched_at"]), _profiles(spark, d), keep=["fetched_at"])
+    return V.published_rows(validated, DEFAULT_NOW, keep=["fetched_at"])
 
 
 # -- statistics and offer history ---------------------------------------------
