@@ -8,6 +8,9 @@ picks the rule set, so each page is parsed once and only its own rules run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -207,13 +210,8 @@ def concat_path(paths: dict[str, str]) -> str:
     return "concat(" + f", '{SEP}', ".join(parts) + ", '')"
 
 
-def picked_values(layout: str) -> dict[str, Column]:
-    """The layout's looked-up strings, read from the ``_parts`` column."""
-    return {name: F.get(F.col("_parts"), i) for i, name in enumerate(LAYOUT_PATHS[layout])}
-
-
 def _markup_by_ordinal(ordinal: Column) -> Column:
-    return outer_markup(_xml(), _spans(), ordinal.cast("int"))
+    return outer_markup(_xml(), _spans(), ordinal.try_cast("int"))
 
 
 def table_fields(v: dict[str, Column]) -> dict[str, Column]:
@@ -345,9 +343,69 @@ LAYOUT_BUILDERS = {"table": table_fields, "icons": icons_fields, "jsonld": jsonl
                    "ajax": ajax_fields, "months": months_fields, "meta": meta_fields}
 
 
-def layout_fields(layout: str) -> dict[str, Column]:
-    fields = LAYOUT_BUILDERS[layout](picked_values(layout))
-    return {k: fields[k] for k in RAW_FIELDS}
+# Intermediate values some layouts reuse across fields.
+LAYOUT_AUX = {"jsonld": jsonld_aux}
+
+
+class Layout(NamedTuple):
+    """How to read one kind of detail page.
+
+    ``paths`` names XPath lookups, all run at once; ``fields`` turns their
+    strings into the raw offer fields; ``aux`` computes what it uses often.
+    """
+
+    paths: dict[str, str]
+    fields: Callable[[dict[str, Column]], dict[str, Column]]
+    aux: Callable[[dict[str, Column]], Column] | None = None
+
+
+BUILT_IN = {name: Layout(paths, LAYOUT_BUILDERS[name], LAYOUT_AUX.get(name)) for name, paths in LAYOUT_PATHS.items()}
+
+
+class Rule(NamedTuple):
+    """Where an offer field's value stands.
+
+    ``path`` is an XPath of elements, texts or attributes (a ``meta`` tag's
+    ``@content``, say).  ``take`` picks the first match by default, the n-th,
+    ``"last"``, or ``"all"`` joined by ``", "``.  Only what follows the first
+    ``after`` counts, if given.  ``date_format`` reads numeric dates.
+    """
+
+    path: str
+    take: int | str = 1
+    after: str | None = None
+    date_format: str = "d/M/yyyy"
+
+
+def layout_of(rules: dict[str, Rule]) -> Layout:
+    """A layout for a new site from a rule for each offer field.
+
+    Fields: title, location, company, contractKind, sector, remuneration,
+    reference, jobKind, date and description (the markup of one element).
+    Values are stripped, and '' where nothing matches or no rule is given.
+    Contract and job kind are normalised; without a date rule an offer has
+    the date of its fetch.
+    """
+    def one(name: str, rule: Rule) -> str:
+        picked = f"({rule.path})[{'last()' if rule.take == 'last' else rule.take}]"
+        return _first_ordinal(picked) if name == "description" else picked
+
+    def fields(v: dict[str, Column]) -> dict[str, Column]:
+        def text(name: str) -> Column:
+            if name not in rules:
+                return F.lit("")
+            rule = rules[name]
+            value = F.array_join(texts_of(rule.path), ", ") if rule.take == "all" else v[name]
+            return ustrip(after_first(value, rule.after) if rule.after else value)
+        date_raw = text("date")
+        date = parse_numeric_date(date_raw, rules["date"].date_format) if "date" in rules else F.col("fetched_at")
+        plain = ("title", "location", "company", "sector", "remuneration", "reference")
+        return {name: text(name) for name in plain} | {
+            "date_raw": date_raw, "date": date, "contractKind": normalize_contract(text("contractKind")),
+            "description_markup": _markup_by_ordinal(v["description"]) if "description" in rules else F.lit(""),
+            "jobKind_raw": text("jobKind"), "jobKind": normalize_job_kind(text("jobKind"))}
+
+    return Layout({name: one(name, rule) for name, rule in rules.items() if rule.take != "all"}, fields)
 
 
 def _case(layouts: list[str], value_of) -> Column:
@@ -358,26 +416,27 @@ def _case(layouts: list[str], value_of) -> Column:
     return expr
 
 
-# Intermediate values some layouts reuse across fields.
-LAYOUT_AUX = {"jsonld": jsonld_aux}
-
-
-def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None) -> DataFrame:
+def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None,
+                      own: dict[str, Layout] | None = None) -> DataFrame:
     """Add the raw fields of each page by its layout's rules.
 
+    ``own`` adds layouts by name, or replaces built-in ones.
+
     Separate projections: the first runs the single XPath lookup of the
     page's layout into ``_parts``; the next computes values a layout reuses
     (``_aux``); the last builds the fields.  Spark keeps them apart because
     each intermediate column is expensive and used many times, so no lookup
     is repeated per field.
     """
-    layouts = layouts or LAYOUTS
-    lookup = _case(layouts, lambda L: xstr(_xml(), concat_path(LAYOUT_PATHS[L])))
+    known = BUILT_IN | (own or {})
+    layouts = layouts or list(known)
+    picked = {L: {name: F.get(F.col("_parts"), i) for i, name in enumerate(known[L].paths)} for L in layouts}
+    lookup = _case(layouts, lambda L: xstr(_xml(), concat_path(known[L].paths)))
     staged = docs.withColumn("_parts", F.split(lookup, SEP, -1))
-    aux_layouts = [L for L in layouts if L in LAYOUT_AUX]
+    aux_layouts = [L for L in layouts if known[L].aux]
     if aux_layouts:
-        staged = staged.withColumn("_aux", _case(aux_layouts, lambda L: LAYOUT_AUX[L](picked_values(L))))
-    per_layout = {L: layout_fields(L) for L in layouts}
+        staged = staged.withColumn("_aux", _case(aux_layouts, lambda L: known[L].aux(picked[L])))
+    per_layout = {L: known[L].fields(picked[L]) for L in layouts}
     cols = {f: _case(layouts, lambda L, f=f: per_layout[L][f]) for f in RAW_FIELDS}
     fields = staged.withColumns(cols).drop("_parts", "_aux")
     return fields.withColumn("description", description_of(F.col("description_markup")))
@@ -411,7 +470,8 @@ def assemble_offers(fields: DataFrame, skills: Column | None = None) -> DataFram
     return out
 
 
-def extract_detail_fields(pages: DataFrame, profiles: DataFrame, layouts: list[str] | None = None) -> DataFrame:
+def extract_detail_fields(pages: DataFrame, profiles: DataFrame, layouts: list[str] | None = None,
+                          own: dict[str, Layout] | None = None) -> DataFrame:
     """Live detail pages joined to their profile, parsed once, raw fields added.
 
     Keeps ``fetched_at``, ``layout`` and ``normalise_contract`` beside the
@@ -423,27 +483,22 @@ def extract_detail_fields(pages: DataFrame, profiles: DataFrame, layouts: list[s
     live = live_detail_pages(pages).select("page_id", "provider", "url", "fetched_at", "html")
     joined = live.join(prof, "provider", "inner")
     docs = parse_pages(spread_for_parsing(joined)).drop("html")
-    return select_raw_fields(docs, layouts)
+    return select_raw_fields(docs, layouts, own)
 
 
 def extract_offers(pages: DataFrame, profiles: DataFrame, layouts: list[str] | None = None,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, own: dict[str, Layout] | None = None) -> DataFrame:
     """Every live detail page of a known provider as one raw offer row.
 
+    ``own`` holds layouts for sites the library doesn't know, by the layout
+    name that their profile gives; a built-in name replaces that layout.
+
     ``keep`` names extra columns to carry (for example ``fetched_at``).
     """
-    fields = extract_detail_fields(pages, profiles, layouts)
+    fields = extract_detail_fields(pages, profiles, layouts, own)
     offers = assemble_offers(fields)
     return offers.select(*RAW_OFFER_COLUMNS, *(keep or []))
 
 
-def site_offers(layout: str):
-    """The extraction job of one layout, as ``fn(pages, profiles)``."""
-    def run(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-        return extract_offers(pages, profiles, [layout])
-    run.__name__ = f"site_{layout}"
-    return run
-
-
 __all__ = ["LAYOUTS", "OFFER_COLUMNS", "extract_offers", "assemble_offers", "live_detail_pages",
-           "select_raw_fields", "extract_detail_fields", "site_offers", "is_live"]
+           "select_raw_fields", "extract_detail_fields", "is_live", "Layout", "Rule", "layout_of"]

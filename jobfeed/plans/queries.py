@@ -19,6 +19,7 @@ from jobfeed.functions.contract import normalize_job_kind as job_kind_rule
 from jobfeed.functions.dates import pick_date as pick_date_rule
 from jobfeed.functions.text import before_first, collapse_spaces, ustrip
 from jobfeed.functions.urls import strip_query
+from jobfeed.functions.xpaths import first_text_contains, has_class, string_contains
 from jobfeed.operators import extract as X
 from jobfeed.operators import links as L
 from jobfeed.operators import quality as QA
@@ -394,6 +395,22 @@ def _published_with_fetch(spark: SparkSession, d: str) -> DataFrame:
     return V.published_rows(validated, DEFAULT_NOW, keep=["fetched_at"])
 
 
+# A site read by rules alone: criteria lists, labelled spans, dates left to the fetch.
+CRITERIA_SITE = X.layout_of({
+    "title": X.Rule(f"//div[{has_class('title')}]//h1"),
+    "contractKind": X.Rule(f"//div[{has_class('matching-criteria')}]//li", 1),
+    "jobKind": X.Rule(f"//div[{has_class('matching-criteria')}]//li", 2),
+    "sector": X.Rule(f"//span[{first_text_contains('Secteur :')}]/span"),
+    "reference": X.Rule(f"//strong[{string_contains('Référence :')}]/../text()", "last"),
+    "description": X.Rule(f"//section[{has_class('job-description')}]"),
+})
+
+
+def extract_custom_layout(spark: SparkSession, d: str) -> DataFrame:
+    """Offers of the JSON-LD sites, read by a layout made of rules instead of the built-in one."""
+    return X.extract_offers(_pages(spark, d), _profiles(spark, d), ["jsonld"], own={"jsonld": CRITERIA_SITE})
+
+
 # -- statistics and offer history ---------------------------------------------
 
 def run_stats(spark: SparkSession, d: str) -> DataFrame:
