@@ -70,8 +70,9 @@ def train(texts: pa.Array, labels: np.ndarray, *, size: int = 4, epochs: int = 1
         key, n = np.unique(np.concatenate(keys), return_counts=True)
         buckets.append((key & ((1 << BUCKET_BITS) - 1)).astype(np.int32))
         counts.append(n.astype(np.float32))
-        text.append((key >> BUCKET_BITS) + row)
+        text.append(((key >> BUCKET_BITS) + row).astype(np.int32))
     bucket, count, text = map(np.concatenate, (buckets, counts, text))
+    del buckets, counts
     frequency = np.bincount(bucket, count, 1 << BUCKET_BITS) / max(count.sum(), 1)
     weight = (COMMON / (COMMON + frequency)).astype(np.float32)
     weight[np.bincount(bucket, minlength=1 << BUCKET_BITS) < min(FEWEST, len(texts) / 100)] = 0
@@ -124,7 +125,7 @@ def _scores(batches: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.Re
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": score_texts(batch.column("text"), scorer)})
 
 
-def learn(docs: DataFrame, labels: DataFrame, *, max_texts: int = 8000) -> Scorer:
+def learn(docs: DataFrame, labels: DataFrame, *, max_texts: int = 2500) -> Scorer:
     """Train on at most ``max_texts`` labelled documents, taken by the least hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1).  Rows with a null id or label
