@@ -9,9 +9,10 @@ link is exact.
 
 Inside a band bucket nobody is paired with everybody.  Each document is first
 compared with a few others from its buckets, which joins nearly all of a large
-group.  Buckets whose members then hang together are done.  In the others,
-members are compared with a leader, then with eight times as many each round,
-until every pair that is still in different groups has been compared.
+group.  Buckets that still hold several groups are then compared whole: their
+documents are packed into blocks of a few megabytes and every two blocks that
+meet in a bucket are compared inside one task.  Large groups just below the
+wanted similarity so cost arithmetic, but no row for each pair.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobfeed.llm.graph import components
@@ -32,6 +33,8 @@ from jobfeed.session import run_dir
 BANDS, BAND_ROWS = 32, 4  # a pair at similarity 0.75 shares no band with a chance of 5e-6
 BATCH = 16
 FIRST_TRIES = 4
+BLOCK_BYTES = 2 << 20
+TILE, VOCABULARY = 128, 4096  # documents and shingles compared at once
 SET_KEY = ["n_shingles", "set_a", "set_b"]
 
 
@@ -91,41 +94,59 @@ def least_matches(similarity: float, miss: float) -> list[int]:
             for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
 
 
-def _plausible(batches: Iterator[pa.RecordBatch], bounds: list[int]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-                       for c in ("signature_a", "signature_b"))
-        alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, int)
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values every set on the left has in common with every set on the right."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)), np.float32)
+
+    def marks(sets: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(sets), len(some)), np.float32)
+        for row, values in zip(out, sets):
+            at = np.searchsorted(some, values)
+            at[at == len(some)] = 0
+            row[at[some[at] == values]] = 1
+        return out
+    for k in range(0, len(both), VOCABULARY):
+        total += marks(left, both[k:k + VOCABULARY]) @ marks(right, both[k:k + VOCABULARY]).T
+    return total
+
+
+def _links_between(left: list[dict], right: list[dict], percent: int, bounds: list[int]) -> Iterator[np.ndarray]:
+    """Rows (a, b) of documents of two blocks, in different groups, whose full sets are similar enough."""
+    ids, parts, marks, sets = zip(*((np.array([d["doc"] for d in side]), np.array([d["part"] for d in side]),
+                              np.frombuffer(b"".join(d["signature"] for d in side), np.uint32).reshape(len(side), -1),
+                              [np.frombuffer(d["shingles"], np.uint64) for d in side]) for side in (left, right)))
+    for start in range(0, len(left), TILE):
+        one, other = np.nonzero(parts[0][start:start + TILE, None] != parts[1])
+        one, matches = one + start, np.zeros(len(one), int)
         for i, bound in enumerate(bounds):
             part = slice(i * BATCH, (i + 1) * BATCH)
-            matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
-            alive = alive[matches[alive] >= bound]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
-
-
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+            matches += (marks[0][one, part] == marks[1][other, part]).sum(axis=1)
+            one, other, matches = (v[matches >= bound] for v in (one, other, matches))
+        if not len(one):
+            continue
+        rows, row_of = np.unique(one, return_inverse=True)
+        columns, column_of = np.unique(other, return_inverse=True)
+        shared = shared_shingles([sets[0][i] for i in rows], [sets[1][i] for i in columns])[row_of, column_of]
+        sizes = [np.array([len(s) for s in side]) for side in sets]
+        keep = 100 * shared.astype(int) >= percent * (sizes[0][one] + sizes[1][other] - shared.astype(int))
+        yield np.sort(np.stack([ids[0][one[keep]], ids[1][other[keep]]], axis=1), axis=1)
+
+
+def _similar(batches: Iterator[pa.RecordBatch], percent: int, bounds: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for left, right in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+        for k in range(batch.num_rows):
+            left, right = (batch.column(c)[k].as_py() for c in ("block_a", "block_b"))
+            for found in _links_between(left, right, percent, bounds):
+                yield pa.record_batch({"a": np.ascontiguousarray(found[:, 0]), "b": np.ascontiguousarray(found[:, 1])})
 
-def verify(pairs: DataFrame, items: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Those of the candidate pairs (a, b) whose full sets are similar enough."""
-    def with_both(frame: DataFrame, column: str) -> DataFrame:
-        for side in "ab":
-            frame = frame.join(items.select(F.col("doc").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return frame
-    likely = with_both(pairs, "signature").mapInArrow(
-        partial(_plausible, bounds=least_matches(percent / 100, miss)), "a long, b long")
-    return with_both(likely, "shingles").mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
-
-def _pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+def compared(pairs: DataFrame, blocks: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) between the documents of every pair of blocks (a, b)."""
+    for side in "ab":
+        pairs = pairs.join(blocks.select(F.col("id").alias(side), F.col("block").alias(f"block_{side}")), side)
+    return pairs.select("block_a", "block_b").mapInArrow(
+        partial(_similar, percent=percent, bounds=least_matches(percent / 100, miss)), "a long, b long")
 
 
 def _with_a_few(members: DataFrame) -> DataFrame:
@@ -136,16 +157,25 @@ def _with_a_few(members: DataFrame) -> DataFrame:
     tries = members.join(heads, "bucket").groupBy("doc").agg(*(
         F.min(F.when(F.col(f"{o}.doc") != F.col("doc"), F.col(o))).alias(o) for o in orders))
     return (tries.select("doc", F.explode(F.array(*(f"{o}.doc" for o in orders))).alias("other"))
-            .where("other IS NOT NULL").select(*_pair("doc", "other")).distinct())
+            .where("other IS NOT NULL")
+            .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
+
+
+def _packed(members: DataFrame, folder: str) -> DataFrame:
+    """(doc, part, id): each document's block, filled with others of its largest bucket."""
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    homes = (members.join(crowds, "bucket").groupBy("doc", "part", "bytes")
+             .agg(F.max(F.struct("crowd", "bucket"))["bucket"].alias("home")))
+    homes = saved(homes, f"{folder}/homes")
+    slices = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("slices"))
+    return saved(homes.join(slices, "home").select(
+        "doc", "part", F.xxhash64("home", F.pmod(F.xxhash64("doc"), "slices")).alias("id")), f"{folder}/packed")
 
 
-def _with_leaders(members: DataFrame, leaders_each: int) -> tuple[DataFrame, DataFrame]:
-    """Pair each bucket's leaders with its members in other groups, and return the members left without leaders."""
-    leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(leaders_each)).alias("slice"))
-               .agg(F.min(F.struct("doc", "part")).alias("leader")).select("bucket", "leader.*")
-               .toDF("bucket", "leader", "leader_part"))
-    pairs = members.join(leaders, "bucket").where("part <> leader_part").select(*_pair("doc", "leader")).distinct()
-    return pairs, members.join(leaders.select("bucket", F.col("leader").alias("doc")), ["bucket", "doc"], "left_anti")
+def _meeting(members: DataFrame, packed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of blocks with documents in a common bucket, a block with itself included."""
+    met = members.select("bucket", "doc").join(packed, "doc").select("bucket", "id").distinct()
+    return met.toDF("bucket", "a").join(met.toDF("bucket", "b"), "bucket").where("a <= b").select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75, miss: float = 1e-6) -> DataFrame:
@@ -165,34 +195,32 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75, miss:
         "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"), f"{folder}/sketches")
     classes = (sketches.where("n_shingles > 0").groupBy(SET_KEY)
                .agg(F.min("doc_id").alias("doc"), F.first("buckets").alias("buckets")))
-    entries = saved(classes.select("doc", F.explode("buckets").alias("bucket")), f"{folder}/entries")
+    set_bytes = (F.col("n_shingles") * 8 + BANDS * BAND_ROWS * 4).alias("bytes")
+    entries = saved(classes.select("doc", set_bytes, F.explode("buckets").alias("bucket")), f"{folder}/entries")
     crowded = entries.groupBy("bucket").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
-    members = saved(entries.join(crowded.select("bucket"), "bucket").select("bucket", "doc", F.col("doc").alias("part")),
-                    f"{folder}/members-0")
+    members = saved(entries.join(crowded.select("bucket"), "bucket"), f"{folder}/members")
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     items = saved(docs.where("text IS NOT NULL").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(partial(_sets, words=words), "doc long, signature binary, shingles binary"),
                   f"{folder}/items")
 
-    links, parts, step, leaders_each = None, None, 0, 0
-    while not members.isEmpty():
-        if leaders_each:
-            pairs, rest = _with_leaders(members, leaders_each)
-        else:
-            pairs, rest = _with_a_few(members), members
-        found = saved(verify(pairs, items, percent, miss), f"{folder}/links-{step}")
-        links = found if links is None else links.union(found)
-        parts = components(links, f"{folder}/parts-{step}")
-        rest = (rest.select("bucket", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
-                .select("bucket", "doc", F.coalesce("component", "doc").alias("part")))
-        open_ = rest.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-        step, leaders_each = step + 1, max(1, leaders_each * 8)
-        members = saved(rest.join(open_.select("bucket"), "bucket", "left_semi"), f"{folder}/members-{step}")
-
-    groups = classes.select(*SET_KEY, "doc")
-    if parts is not None:
-        groups = groups.join(parts.withColumnRenamed("node", "doc"), "doc", "left").select(
-            *SET_KEY, F.coalesce("component", "doc").alias("doc"))
+    alone = items.select(F.col("doc").alias("id"), F.array(
+        F.struct("doc", F.col("doc").alias("part"), "signature", "shingles")).alias("block"))
+    links = saved(compared(_with_a_few(members), alone, percent, miss), f"{folder}/first-links")
+    parts = components(links, f"{folder}/first-parts")
+    grouped = (members.join(parts.withColumnRenamed("node", "doc"), "doc", "left")
+               .select("bucket", "doc", "bytes", F.coalesce("component", "doc").alias("part")))
+    mixed = grouped.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+    members = saved(grouped.join(mixed.select("bucket"), "bucket", "left_semi"), f"{folder}/mixed")
+    if not members.isEmpty():
+        packed = _packed(members, folder)
+        blocks = saved(items.join(packed, "doc").groupBy("id").agg(
+            F.collect_list(F.struct("doc", "part", "signature", "shingles")).alias("block")), f"{folder}/blocks")
+        more = saved(compared(_meeting(members, packed), blocks, percent, miss), f"{folder}/links")
+        parts = components(links.union(more), f"{folder}/parts")
+
+    groups = (classes.select(*SET_KEY, "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left")
+              .select(*SET_KEY, F.coalesce("component", "doc").alias("doc")))
     return (sketches.join(groups, SET_KEY, "left")
             .select("doc_id", "n_shingles", F.coalesce("doc", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -51,6 +51,24 @@ def test_groups_equal_direct_comparison(spark):
     assert got == groups_by_hand(rows)
 
 
+def test_large_groups_below_the_bound_are_compared_in_blocks(spark, monkeypatch):
+    """Two invented groups of near copies, a few of which reach across; blocks hold only a few documents."""
+    monkeypatch.setattr("jobfeed.llm.near_duplicates.BLOCK_BYTES", 8_000)
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abcdefgh", k=4))
+    base = [word() for _ in range(120)]
+    other = base[:98] + [word() for _ in range(22)]
+    rows = []
+    for text in (base, other):
+        for _ in range(60):
+            at = pick.randrange(1, len(text) - 1)
+            rows.append((len(rows) + 1, " ".join(text[:at] + [word()] + text[at + 1:])))
+    rows += [(500, " ".join(base[:105] + other[105:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == groups_by_hand(rows)
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
