@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from jobfeed.functions.contract import normalize_contract as contract_rule
 from jobfeed.functions.contract import normalize_job_kind as job_kind_rule
 from jobfeed.functions.dates import pick_date as pick_date_rule
+from jobfeed.functions.terms import terms_in
 from jobfeed.functions.text import before_first, collapse_spaces, ustrip
 from jobfeed.functions.urls import strip_query
 from jobfeed.functions.xpaths import first_text_contains, has_class, string_contains
 from jobfeed.operators import extract as X
+from jobfeed.operators import lifecycle as LC
 from jobfeed.operators import links as L
 from jobfeed.operators import quality as QA
 from jobfeed.operators import stats as S
@@ -541,3 +543,49 @@ def stream_new_requests(spark: SparkSession, d: str) -> DataFrame:
     SO.run_to_end(query)
     return spark.read.parquet(f"{out}/requests")
 
+
+
+# -- offers over time ---------------------------------------------------------
+
+REVISIT_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+SKILL_TERMS = ["permis", "logiciel", "outillage", "cuisine", "vente", "maintenance", "sécurité", "gestion"]
+
+
+def _listings(spark: SparkSession, d: str) -> DataFrame:
+    return LC.all_listing_pages(_pages(spark, d), read_table(spark, d, "listing_refetches"))
+
+
+def close_delisted_offers(spark: SparkSession, d: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The offer store, rewritten with the offers closed that their listings no longer show."""
+    listings = _listings(spark, d)
+    delisted = LC.delisted_urls(listings, LC.listed_offers(listings))
+    root = run_dir(spark, "close_delisted_offers")
+    sinks.rewrite_table(LC.close_delisted_offers(read_table(spark, d, "offer_store"), delisted, now), root)
+    return sinks.read_current(spark, root, OFFER_STORE)
+
+
+def offer_lifetimes(spark: SparkSession, d: str) -> DataFrame:
+    """How long each offer stayed on its site's listings, and whether it has ended."""
+    listings = _listings(spark, d)
+    listed = LC.listed_offers(listings)
+    return LC.offer_lifetimes(listings, listed, LC.delisted_urls(listings, listed))
+
+
+def crawl_revisit_plan(spark: SparkSession, d: str, cutoff: dt.datetime = REVISIT_CUTOFF) -> DataFrame:
+    """Offer pages to fetch again: old, but still listed."""
+    return LC.revisit_plan(_pages(spark, d), LC.listed_offers(_listings(spark, d)), cutoff)
+
+
+def offer_history(spark: SparkSession, d: str) -> DataFrame:
+    """What each offer said, and from when until when."""
+    return LC.offer_history(read_table(spark, d, "offer_store"), _published_with_fetch(spark, d))
+
+
+def pay_by_sector(spark: SparkSession, d: str) -> DataFrame:
+    """Pay of current offers for each sector, by hour and by month."""
+    return LC.pay_by_sector(latest_offer_version(spark, d))
+
+
+def tag_skills(spark: SparkSession, d: str, terms: list[str] = SKILL_TERMS) -> DataFrame:
+    """The given terms that each offer's description names."""
+    return _offers(spark, d).select("page_id", "uid", terms_in(F.col("description"), terms).alias("skills"))

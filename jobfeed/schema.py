@@ -75,8 +75,11 @@ OFFER_STORE = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+LISTING_REFETCHES = T.StructType([*CRAWL_PAGES.fields, T.StructField("run_no", T.IntegerType())])
+
 TABLES = {
     "crawl_pages": CRAWL_PAGES,
+    "listing_refetches": LISTING_REFETCHES,
     "crawl_requests": CRAWL_REQUESTS,
     "site_profiles": SITE_PROFILES,
     "start_urls": START_URLS,
