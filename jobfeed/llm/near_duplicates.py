@@ -133,16 +133,30 @@ def _links_between(left: list[dict], right: list[dict], percent: int, bounds: li
         yield np.sort(np.stack([ids[0][one[keep]], ids[1][other[keep]]], axis=1), axis=1)
 
 
+def stars(links: np.ndarray) -> np.ndarray:
+    """Link every document of the links (a, b) to the least one it hangs together with, and to no other."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, least, before = ends.reshape(-1, 2), np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before, low = least.copy(), least[ends].min(axis=1)
+        for side in ends.T:
+            np.minimum.at(least, side, low)
+        least = least[least]
+    return np.stack([nodes[least], nodes], axis=1)[least != np.arange(len(nodes))]
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int, bounds: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             left, right = (batch.column(c)[k].as_py() for c in ("block_a", "block_b"))
-            for found in _links_between(left, right, percent, bounds):
-                yield pa.record_batch({"a": np.ascontiguousarray(found[:, 0]), "b": np.ascontiguousarray(found[:, 1])})
+            found = list(_links_between(left, right, percent, bounds))
+            if found:
+                a, b = stars(np.concatenate(found)).T.copy()
+                yield pa.record_batch({"a": a, "b": b})
 
 
 def compared(pairs: DataFrame, blocks: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Links (a, b) between the documents of every pair of blocks (a, b)."""
+    """Links (a, b) that hold together what is similar in every pair of blocks (a, b)."""
     for side in "ab":
         pairs = pairs.join(blocks.select(F.col("id").alias(side), F.col("block").alias(f"block_{side}")), side)
     return pairs.select("block_a", "block_b").mapInArrow(
