@@ -26,6 +26,7 @@ ENGLISH_MONTHS = [
 # Numeric layouts: regular shape of the text, and the Spark pattern.
 NUMERIC_FORMATS = {
     "d/M/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+    "d/M/yy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$", "d/M/yy"),
     "dd/MM/yy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$", "dd/MM/yy"),
     "dd.MM.yyyy": (r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$", "dd.MM.yyyy"),
     "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
@@ -52,7 +53,7 @@ def utc_hour(ts) -> Column:
 
 
 def parse_numeric_date(c, fmt: str) -> Column:
-    """Parse ``d/M/yyyy``, ``dd/MM/yy``, ``dd.MM.yyyy`` or ``yyyy-MM-dd`` text.
+    """Parse ``d/M/yyyy``, ``d/M/yy``, ``dd/MM/yy``, ``dd.MM.yyyy`` or ``yyyy-MM-dd`` text.
 
     The whole text, less surrounding Unicode whitespace, must be the date.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfeed.functions.contract import FULL_TIME, normalize_contract, normalize_job_kind
-from jobfeed.functions.dates import parse_iso_date, parse_named_month_date, parse_numeric_date
+from jobfeed.functions.dates import parse_iso_date, parse_named_month_date, parse_numeric_date, pick_date
 from jobfeed.functions.jsonld import jsonld_values
 from jobfeed.functions.text import (after_first, after_last, before_first, collapse_spaces,
                                     html_to_text, ustrip)
@@ -210,6 +210,16 @@ def concat_path(paths: dict[str, str]) -> str:
     return "concat(" + f", '{SEP}', ".join(parts) + ", '')"
 
 
+def looked_up(paths: dict[str, str], at_once: int | None = None) -> Column:
+    """Every path's string, SEP-separated; ``at_once`` bounds the paths of one XPath evaluation."""
+    names, size = list(paths), at_once or len(paths)
+    texts = [xstr(_xml(), concat_path({n: paths[n] for n in names[i:i + size]})) for i in range(0, len(names), size)]
+    joined = texts[0]
+    for text_ in texts[1:]:
+        joined = F.concat(joined, F.lit(SEP), text_)
+    return joined
+
+
 def _markup_by_ordinal(ordinal: Column) -> Column:
     return outer_markup(_xml(), _spans(), ordinal.try_cast("int"))
 
@@ -350,42 +360,80 @@ LAYOUT_AUX = {"jsonld": jsonld_aux}
 class Layout(NamedTuple):
     """How to read one kind of detail page.
 
-    ``paths`` names XPath lookups, all run at once; ``fields`` turns their
+    ``paths`` names XPath lookups, run together; ``fields`` turns their
     strings into the raw offer fields; ``aux`` computes what it uses often.
+    ``at_once`` splits the lookups: Java's XPath compiler refuses expressions
+    with more than 100 operators or 10 bracketed paths.
     """
 
     paths: dict[str, str]
     fields: Callable[[dict[str, Column]], dict[str, Column]]
     aux: Callable[[dict[str, Column]], Column] | None = None
+    at_once: int | None = None
 
 
 BUILT_IN = {name: Layout(paths, LAYOUT_BUILDERS[name], LAYOUT_AUX.get(name)) for name, paths in LAYOUT_PATHS.items()}
 
 
+# As a rule's path: the address of the page instead of a place in it.
+PAGE_URL = "page address"
+
+# Lookups of a layout made of rules that share one XPath evaluation.
+PATHS_AT_ONCE = 3
+
+
 class Rule(NamedTuple):
     """Where an offer field's value stands.
 
     ``path`` is an XPath of elements, texts or attributes (a ``meta`` tag's
-    ``@content``, say).  ``take`` picks the first match by default, the n-th,
-    ``"last"``, or ``"all"`` joined by ``", "``.  Only what follows the first
-    ``after`` counts, if given.  ``date_format`` reads numeric dates.
+    ``@content``, say), PAGE_URL, or '' for a field that is always ``default``.
+    ``take`` picks the first match by default, the n-th, ``"last"``, or
+    ``"all"`` elements joined by ``", "``.  Only what follows the first
+    ``after`` counts, if given, and of that only what the first group of the
+    regular expression ``pattern`` matches.  ``one_line`` makes one space of
+    each run of white space.  ``default`` stands in for an empty value.
+
+    ``date_format`` reads numeric dates; ``"written"`` reads dates with month
+    names, or day, month and year between slashes or dots.  With
+    ``or_fetched`` a date text that holds no year is the time of the fetch.
+    A date rule that takes all matches uses the first that is a date, else
+    the time of the fetch.
     """
 
     path: str
     take: int | str = 1
     after: str | None = None
     date_format: str = "d/M/yyyy"
+    pattern: str | None = None
+    one_line: bool = False
+    default: str = ""
+    or_fetched: bool = False
 
 
-def layout_of(rules: dict[str, Rule]) -> Layout:
+def _date_by(rule: Rule, raw: Column) -> Column:
+    fetched, none = F.col("fetched_at"), F.lit(None).cast("timestamp")
+    if rule.take == "all":
+        return pick_date(texts_of(rule.path), fetched)
+    if rule.date_format == "written":
+        return F.coalesce(parse_numeric_date(F.translate(raw, ".", "/"), "d/M/yyyy"),
+                          parse_named_month_date(raw, fetched if rule.or_fetched else none))
+    date = parse_numeric_date(raw, rule.date_format)
+    return F.when(~raw.contains("20"), fetched).otherwise(date) if rule.or_fetched else date
+
+
+def layout_of(rules: dict[str, Rule], normalise: bool = True) -> Layout:
     """A layout for a new site from a rule for each offer field.
 
     Fields: title, location, company, contractKind, sector, remuneration,
-    reference, jobKind, date and description (the markup of one element).
-    Values are stripped, and '' where nothing matches or no rule is given.
-    Contract and job kind are normalised; without a date rule an offer has
-    the date of its fetch.
+    reference, jobKind, date and description (the markup of one element, or of
+    all with a line break between).  Values are stripped, and '' where nothing
+    matches or no rule is given.  The job kind is normalised, and the contract
+    too unless ``normalise`` is off; without a date rule an offer has the date
+    of its fetch.
     """
+    def has_lookup(rule: Rule) -> bool:
+        return rule.take != "all" and rule.path not in ("", PAGE_URL)
+
     def one(name: str, rule: Rule) -> str:
         picked = f"({rule.path})[{'last()' if rule.take == 'last' else rule.take}]"
         return _first_ordinal(picked) if name == "description" else picked
@@ -395,17 +443,33 @@ def layout_of(rules: dict[str, Rule]) -> Layout:
             if name not in rules:
                 return F.lit("")
             rule = rules[name]
-            value = F.array_join(texts_of(rule.path), ", ") if rule.take == "all" else v[name]
-            return ustrip(after_first(value, rule.after) if rule.after else value)
-        date_raw = text("date")
-        date = parse_numeric_date(date_raw, rules["date"].date_format) if "date" in rules else F.col("fetched_at")
+            if has_lookup(rule):
+                value = v[name]
+            elif rule.path == PAGE_URL:
+                value = F.col("url")
+            else:
+                value = F.array_join(texts_of(rule.path), ", ") if rule.path else F.lit("")
+            value = after_first(value, rule.after) if rule.after else value
+            value = F.regexp_extract(value, rule.pattern, 1) if rule.pattern else value
+            value = collapse_spaces(value) if rule.one_line else ustrip(value)
+            return F.when(value == "", rule.default).otherwise(value) if rule.default else value
+
+        def markup() -> Column:
+            if "description" not in rules:
+                return F.lit("")
+            rule = rules["description"]
+            return _markup_by_ordinal(v["description"]) if has_lookup(rule) else \
+                F.array_join(markups_of(rule.path), "<br>")
+        date_raw, contract = text("date"), text("contractKind")
         plain = ("title", "location", "company", "sector", "remuneration", "reference")
         return {name: text(name) for name in plain} | {
-            "date_raw": date_raw, "date": date, "contractKind": normalize_contract(text("contractKind")),
-            "description_markup": _markup_by_ordinal(v["description"]) if "description" in rules else F.lit(""),
+            "date_raw": date_raw, "date": _date_by(rules["date"], date_raw) if "date" in rules else F.col("fetched_at"),
+            "contractKind": normalize_contract(contract) if normalise else contract,
+            "description_markup": markup(),
             "jobKind_raw": text("jobKind"), "jobKind": normalize_job_kind(text("jobKind"))}
 
-    return Layout({name: one(name, rule) for name, rule in rules.items() if rule.take != "all"}, fields)
+    return Layout({name: one(name, rule) for name, rule in rules.items() if has_lookup(rule)}, fields,
+                  at_once=PATHS_AT_ONCE)
 
 
 def _case(layouts: list[str], value_of) -> Column:
@@ -431,7 +495,7 @@ def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None,
     known = BUILT_IN | (own or {})
     layouts = layouts or list(known)
     picked = {L: {name: F.get(F.col("_parts"), i) for i, name in enumerate(known[L].paths)} for L in layouts}
-    lookup = _case(layouts, lambda L: xstr(_xml(), concat_path(known[L].paths)))
+    lookup = _case(layouts, lambda L: looked_up(known[L].paths, known[L].at_once))
     staged = docs.withColumn("_parts", F.split(lookup, SEP, -1))
     aux_layouts = [L for L in layouts if known[L].aux]
     if aux_layouts:
@@ -501,4 +565,4 @@ def extract_offers(pages: DataFrame, profiles: DataFrame, layouts: list[str] | N
 
 
 __all__ = ["LAYOUTS", "OFFER_COLUMNS", "extract_offers", "assemble_offers", "live_detail_pages",
-           "select_raw_fields", "extract_detail_fields", "is_live", "Layout", "Rule", "layout_of"]
+           "select_raw_fields", "extract_detail_fields", "is_live", "Layout", "PAGE_URL", "Rule", "layout_of"]

@@ -31,6 +31,7 @@ from jobfeed.operators import validate as V
 from jobfeed.operators.details import icon_values, label_pairs, meta_token, page_headings_of
 from jobfeed.operators.parse import parse_pages as repair_pages
 from jobfeed.operators.parse import spread_for_parsing
+from jobfeed.operators.sites import site_offers
 from jobfeed.plans import batch as B
 from jobfeed.schema import OFFER_STORE
 from jobfeed.session import run_dir, shared_dir
@@ -413,6 +414,11 @@ def extract_custom_layout(spark: SparkSession, d: str) -> DataFrame:
     return X.extract_offers(_pages(spark, d), _profiles(spark, d), ["jsonld"], own={"jsonld": CRITERIA_SITE})
 
 
+def extract_more_sites(spark: SparkSession, d: str) -> DataFrame:
+    """Offers of the fifteen sites that are read by rules alone."""
+    return site_offers(_pages(spark, d))
+
+
 # -- statistics and offer history ---------------------------------------------
 
 def run_stats(spark: SparkSession, d: str) -> DataFrame:
