@@ -1,23 +1,18 @@
 """SentencePiece encoding and decoding, with giant documents split between tasks.
 
-A text's encoding is the segmentation into vocabulary pieces with the greatest
-total score.  Ordinary texts go through the sentencepiece library.  A giant
-one is cut into chunks at any character.  What a chunk does to the best score
-is a max-plus matrix: entry state by exit state, where a state says how many
-characters the piece across the boundary reaches over it.  The matrices of a
-document are combined in order, which fixes the best state at every boundary,
-and then each chunk finds its own pieces independently.
+Texts are encoded by the sentencepiece library, so the ids are those that the
+model's own merges give.  A giant text is cut into chunks first, only between
+characters that stand side by side in no piece of the vocabulary.  As every
+merge makes a piece, none can reach over such a place, and the chunks' pieces
+in a row are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -26,72 +21,29 @@ from pyspark.sql import functions as F
 from jobfeed.llm.words import documents, saved, text_slices
 from jobfeed.session import run_dir
 
-SPACE = "▁"
-BEST_SCORE = b"\x12\x02\x18\x01"  # appended to a model file: segment by total score, whatever way it was trained
-LAST_RESORT, LOW = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -1e5))  # scores as a model file holds them
-EXACT = 500  # characters whose scores the library's single-precision sums hold exactly
-NEVER = float("-inf")
+AS_IS = b"\x1a\x06\x12\x00\x18\x00\x20\x00"  # appended to a model file: texts are normal already, add no first space
 
 
 class Vocabulary:
-    """A piece model with its scores at hand."""
+    """A piece model that also encodes parts of normalized texts."""
 
     def __init__(self, model: bytes):
-        self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model.replace(LAST_RESORT, LOW) + BEST_SCORE)
-        plain = [i for i in range(len(lib)) if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))]
-        self.pieces = {lib.id_to_piece(i): (i, lib.get_score(i)) for i in plain}
-        self.longest = max(map(len, self.pieces))
-        self.unknown = min(score for _, score in self.pieces.values()) - 10
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The pieces of each text, encoded in stretches that end before a word."""
-        stretches, count = [], []
-        for text in texts:
-            begin, before = 0, len(stretches)
-            while begin < len(text):
-                end = text.find(" ", begin + EXACT)
-                while end > 0 and text[end - 1] == " ":
-                    end = text.find(" ", end + 1)
-                end = end if 0 < end < len(text) - 1 else len(text)
-                stretches.append(text[begin + (begin > 0):end])  # the library adds the first space itself
-                begin = end
-            count.append(len(stretches) - before)
-        ids = iter(self.library.encode(stretches, num_threads=1))
-        return [list(chain.from_iterable(next(ids) for _ in range(n))) for n in count]
-
-    def best_ends(self, text: str, begin: int, stop: int) -> dict[int, tuple[float, int]]:
-        """Best score and last piece's start for every place reached from ``begin`` by pieces that start before ``stop``."""
-        best = {begin: (0.0, begin)}
-        for i in range(begin, stop):
-            if i not in best:
-                continue
-            score = best[i][0]
-            for end in range(i + 1, min(i + self.longest, len(text)) + 1):
-                piece = self.pieces.get(text[i:end])
-                gain = piece[1] if piece else self.unknown if end == i + 1 else NEVER
-                if score + gain > best.get(end, (NEVER, 0))[0]:
-                    best[end] = (score + gain, i)
-        return best
-
-    def ids(self, text: str, best: dict[int, tuple[float, int]], begin: int, end: int) -> list[int]:
-        """The pieces on the best path to ``end``; an unknown character becomes its bytes."""
-        out: list[int] = []
-        while end > begin:
-            start = best[end][1]
-            piece = self.pieces.get(text[start:end])
-            out += [piece[0]] if piece else [self.library.piece_to_id(f"<0x{b:02X}>")
-                                             for b in reversed(text[start:end].encode())]
-            end = start
-        return out[::-1]
-
-    def word_starts(self, text: str, size: int) -> tuple[int, int] | None:
-        """The first word start that every entry state reaches and the last one in the chunk."""
-        def is_start(i: int) -> bool:
-            return text[i] == SPACE and text[i - 1] != SPACE
-        first = next((i for i in range(self.longest, size) if is_start(i)), None)
-        if first is None:
-            return None
-        return first, next(i for i in range(size - 1, 0, -1) if is_start(i))
+        self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.inner = sentencepiece.SentencePieceProcessor(model_proto=model + AS_IS)
+        self.pieces = {lib.id_to_piece(i) for i in range(len(lib))
+                       if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))}
+        self.neighbours = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
+
+    def chunks(self, text: str, size: int) -> Iterator[str]:
+        """A normalized text in parts of ``size`` characters, or more up to a place that no merge reaches over."""
+        begin = 0
+        while begin < len(text):
+            end = begin + size
+            # Unknown characters in a row can be one piece, so a chunk starts with a known one.
+            while end < len(text) and (text[end - 1:end + 1] in self.neighbours or text[end] not in self.pieces):
+                end += 1
+            yield text[begin:end]
+            begin = end
 
 
 @lru_cache(maxsize=2)
@@ -100,85 +52,31 @@ def vocabulary(model: bytes) -> Vocabulary:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    own = vocabulary(model)
+    library = vocabulary(model).library
     for batch in batches:
         texts = batch.column("text").fill_null("")
         for row, _, offsets in text_slices(texts):
             some = texts.slice(row, len(offsets) - 1).to_pylist()
-            ids = own.encode(some)
+            ids = library.encode(some, num_threads=1)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").slice(row, len(some)), "pieces": pa.array(ids, pa.list_(pa.int32())),
-                "restored": [a == b for a, b in zip(own.library.decode(ids), some)]})
+                "restored": [a == b for a, b in zip(library.decode(ids), some)]})
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], model: bytes, chunk: int) -> Iterator[pa.RecordBatch]:
     own = vocabulary(model)
     for batch in batches:
         for copy, text in zip(batch.column("copy"), batch.column("text")):
-            text = own.library.normalize(text.as_py())
-            for part, at in enumerate(range(0, len(text), chunk)):
-                yield pa.record_batch({"copy": [copy.as_py()], "part": pa.array([part], pa.int32()),
-                                       "size": pa.array([min(chunk, len(text) - at)], pa.int32()),
-                                       "text": [text[at:at + chunk + own.longest - 1]]})
-
-
-def transfer_matrix(own: Vocabulary, text: str, size: int) -> list[float]:
-    """Best score from each entry state to each exit state of a chunk, less what all have in common.
-
-    Pieces hold a space at their start only, so all paths meet at word starts:
-    only the first and the last word tell entry and exit states apart.
-    """
-    states = range(own.longest)
-    met = own.word_starts(text, size)
-    if met is None:
-        rows = [own.best_ends(text, e, size) if e <= size else {} for e in states]
-        return [r.get(size + x, (NEVER, 0))[0] for r in rows for x in states]
-    into = [own.best_ends(text, e, met[0]).get(met[0], (NEVER, 0))[0] for e in states]
-    out = own.best_ends(text, met[1], size)
-    return [a + out.get(size + x, (NEVER, 0))[0] for a in into for x in states]
-
-
-def _matrices(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    own = vocabulary(model)
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield pa.record_batch({"copy": [row["copy"]], "part": pa.array([row["part"]], pa.int32()),
-                                   "matrix": [transfer_matrix(own, row["text"], row["size"])]})
-
-
-def boundary_states(chunks: pd.DataFrame) -> pd.DataFrame:
-    """Combine a document's matrices in order and read the best state at each boundary backwards."""
-    chunks = chunks.sort_values("part")
-    states = range(int(len(chunks["matrix"].iloc[0]) ** 0.5))
-    score, came = [0.0] + [NEVER] * (len(states) - 1), []
-    for matrix in chunks["matrix"]:
-        back = [max(states, key=lambda e: score[e] + matrix[e * len(states) + x]) for x in states]
-        score = [score[e] + matrix[e * len(states) + x] for x, e in enumerate(back)]
-        came.append(back)
-    at, chosen = 0, []
-    for back in reversed(came):
-        chosen.append((back[at], at))
-        at = back[at]
-    return pd.DataFrame({"copy": chunks["copy"], "part": chunks["part"], "enter": [c[0] for c in chosen[::-1]],
-                         "leave": [c[1] for c in chosen[::-1]]})
+            for part, some in enumerate(own.chunks(own.library.normalize(text.as_py()), chunk)):
+                yield pa.record_batch({"copy": [copy.as_py()], "part": pa.array([part], pa.int32()), "text": [some]})
 
 
 def _chunk_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    own = vocabulary(model)
+    inner = vocabulary(model).inner
     for batch in batches:
-        for row in batch.to_pylist():
-            text, size, begin, end = row["text"], row["size"], row["enter"], row["size"] + row["leave"]
-            met = own.word_starts(text, size)
-            if met is None:
-                ids = own.ids(text, own.best_ends(text, begin, size), begin, end)
-            else:
-                first, last = met
-                middle = text[first + 1:last].replace(SPACE, " ")  # the library adds the first space itself
-                ids = own.ids(text, own.best_ends(text, begin, first), begin, first)
-                ids += own.encode([middle])[0] if last > first else []
-                ids += own.ids(text, own.best_ends(text, last, size), last, end)
-            yield pa.record_batch({"copy": [row["copy"]], "part": pa.array([row["part"]], pa.int32()),
-                                   "pieces": pa.array([ids], pa.list_(pa.int32()))})
+        for copy, part, text in zip(*(batch.column(c) for c in ("copy", "part", "text"))):
+            yield pa.record_batch({"copy": [copy.as_py()], "part": pa.array([part.as_py()], pa.int32()),
+                                   "pieces": pa.array([inner.encode(text.as_py())], pa.list_(pa.int32()))})
 
 
 def _restored(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
@@ -195,8 +93,8 @@ def encode(docs: DataFrame, model_file: str, *, chunk: int = 1 << 16) -> DataFra
 
     Returns doc_id, pieces (ids) and restored (whether decoding them gives the
     text back), a row for each input row.  Texts of more than ``chunk``
-    characters are encoded in chunks of that size by several tasks.  Null and
-    empty texts have no pieces.  Characters outside the vocabulary become
+    characters are encoded in chunks of about that size by several tasks, with
+    the same ids as in one.  Null and empty texts have no pieces.  Characters outside the vocabulary become
     bytes.  Other columns are ignored.
     """
     with open(model_file, "rb") as file:
@@ -209,12 +107,9 @@ def encode(docs: DataFrame, model_file: str, *, chunk: int = 1 << 16) -> DataFra
     giants = saved(docs.where(giant).withColumn("copy", F.monotonically_increasing_id()), f"{folder}/giants")
     if giants.isEmpty():
         return ordinary
-    parts = saved(giants.select("copy", "text").mapInArrow(
-        partial(_chunks, model=model, chunk=chunk), "copy long, part int, size int, text string")
-        .repartition("copy", "part"), f"{folder}/chunks")
-    states = (parts.mapInArrow(partial(_matrices, model=model), "copy long, part int, matrix array<double>")
-              .groupBy("copy").applyInPandas(boundary_states, "copy long, part int, enter int, leave int"))
-    pieces = (parts.join(states, ["copy", "part"]).repartition("copy", "part")
+    pieces = (giants.select("copy", "text")
+              .mapInArrow(partial(_chunks, model=model, chunk=chunk), "copy long, part int, text string")
+              .repartition("copy", "part")
               .mapInArrow(partial(_chunk_pieces, model=model), "copy long, part int, pieces array<int>")
               .groupBy("copy").agg(F.flatten(F.transform(
                   F.sort_array(F.collect_list(F.struct("part", "pieces"))), lambda p: p["pieces"])).alias("pieces")))

@@ -1,4 +1,4 @@
-"""Piece encoding: chunked texts score as well as whole ones, and every text comes back."""
+"""Piece encoding: whole and chunked texts get the plain library's ids, and every text comes back."""
 
 import random
 
@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from jobfeed.llm.piece_encoding import decode, default_model, encode, vocabulary
 
 
-def total(own, ids):
-    """Score of a segmentation; bytes count the same in any."""
-    return sum(0 if own.library.is_byte(i) else own.library.get_score(i) for i in ids)
-
-
 def made_up_texts():
     """Invented texts: words, spaces in rows, rare characters, long runs without a space."""
     pick = random.Random(4)
@@ -23,29 +18,25 @@ def made_up_texts():
                     for _ in range(40)]
 
 
-def test_chunked_texts_are_encoded_as_well_as_whole_ones(spark):
-    with open(default_model(), "rb") as file:
-        own = vocabulary(file.read())
-    texts = made_up_texts()
+def test_ids_are_those_of_the_plain_library(spark):
+    plain = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    texts = made_up_texts() + ["The other readers", "The weather there is rather unsettled. " * 20]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(3, "a", 1)],
                                  "doc_id long, text string, pieces int")
-    for chunk in (37, 200, 1 << 16):
+    for chunk in (1, 37, 200, 1 << 16):
         rows = encode(docs, default_model(), chunk=chunk).collect()
         assert len(rows) == len(texts) + 1
         assert all(r.restored for r in rows)
         for r in rows:
-            whole = own.library.encode(texts[r.doc_id] or "")
-            assert total(own, r.pieces) == total(own, whole), texts[r.doc_id]
-            assert sum(map(own.library.is_byte, r.pieces)) == sum(map(own.library.is_byte, whole))
+            assert r.pieces == plain.encode(texts[r.doc_id] or ""), texts[r.doc_id]
 
 
-def test_whole_texts_have_the_best_score(spark):
+def test_long_texts_are_cut_into_many_chunks():
     with open(default_model(), "rb") as file:
         own = vocabulary(file.read())
-    for text in made_up_texts():
-        normal = own.library.normalize(text or "")
-        best = own.best_ends(normal, 0, len(normal))
-        assert total(own, own.encode([text or ""])[0]) == total(own, own.ids(normal, best, 0, len(normal)))
+    text = own.library.normalize("The weather there is rather unsettled. " * 200)
+    chunks = list(own.chunks(text, 100))
+    assert "".join(chunks) == text and max(map(len, chunks)) < 120
 
 
 def test_decoding_and_empty_tables(spark):
