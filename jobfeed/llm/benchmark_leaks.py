@@ -1,10 +1,11 @@
 """Benchmark leaks: test items found in training documents, edited copies too.
 
-Every stretch of a test item gives its rarest word n-gram as a seed.  Documents
-that hold a seed are aligned with the item around it by the Smith-Waterman
-recurrence over words, so copies with replaced, missing or added words score
-nearly as high as exact ones.  Rarity is relative to the neighbouring n-grams
-of the item: an item that leaked into a large part of the corpus keeps its
+The rarest words of a test item are its seeds, so many that every copy which
+scores high enough holds a few of them, whichever words were changed.  Documents
+that hold these few seeds near each other are aligned with the item around them
+by the Smith-Waterman recurrence over words, so copies with replaced, missing or
+added words score nearly as high as exact ones.  Rarity is relative to the other
+words of the item: an item that leaked into a large part of the corpus keeps its
 seeds, however frequent that made them.
 """
 
@@ -19,30 +20,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm.words import documents, saved, split_words, text_slices, windows
+from jobfeed.llm.words import documents, saved, split_words, text_slices
 from jobfeed.session import run_dir
 
-GRAM, STRETCH = 3, 2  # any GRAM + STRETCH - 1 = 4 unchanged words of an item hold a seed
+LEAST_WORDS = 3  # shorter test items match nothing
+MEETINGS = 3  # seeds of an item that a passage must hold
 MATCH, MISMATCH, GAP = 2, 1, 1
 PART_BYTES = 32 << 20  # test items that are sent to the executors at once
 
 
 class Seeds(NamedTuple):
-    """Sorted n-gram hashes with the item and the word of the item where each stands."""
+    """Sorted word hashes with the item and the place in the item where each stands."""
 
-    grams: np.ndarray
+    words: np.ndarray
     item: np.ndarray
     at: np.ndarray
 
 
-def find_grams(hashes: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``hashes`` of values among the sorted ``grams``, and the first place there."""
+def find_words(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``hashes`` of values among the sorted ``wanted``, and the first place there."""
     low = np.uint64(0xFFFFF)
     seen = np.zeros(int(low) + 1, bool)
-    seen[grams & low] = True
+    seen[wanted & low] = True
     at = np.flatnonzero(seen[hashes & low])
-    place = np.searchsorted(grams, hashes[at])
-    known = (place < len(grams)) & (grams[np.minimum(place, len(grams) - 1)] == hashes[at])
+    place = np.searchsorted(wanted, hashes[at])
+    known = (place < len(wanted)) & (wanted[np.minimum(place, len(wanted) - 1)] == hashes[at])
     return at[known], place[known]
 
 
@@ -67,17 +69,13 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _count(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """In how many documents of the partition each n-gram occurs."""
-    total = np.zeros(len(grams), np.int64)
+def _count(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in the partition."""
+    total = np.zeros(len(wanted), np.int64)
     for batch in batches:
         for _, data, offsets in text_slices(batch.column("text")):
             words = split_words(data, offsets, fold_case=True)
-            start, hashes = windows(words, GRAM)
-            at, place = find_grams(hashes, grams)
-            doc = np.searchsorted(words.first, start[at], "right")
-            pairs = np.unique(doc * len(grams) + place)
-            total += np.bincount(pairs % len(grams), minlength=len(grams))
+            total += np.bincount(find_words(words.hashes, wanted)[1], minlength=len(wanted))
     met = np.flatnonzero(total)
     yield pa.record_batch({"place": met, "n": total[met]})
 
@@ -85,29 +83,35 @@ def _count(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.
 def _leaks(batches: Iterator[pa.RecordBatch], seeds: Seeds, ids: np.ndarray, items: list[np.ndarray],
            share: float) -> Iterator[pa.RecordBatch]:
     lengths = np.array([len(i) for i in items])
+    # An alignment with more gaps than this can't reach the share.
+    reach = np.floor(MATCH * lengths * (1 - share) / GAP + 1e-9).astype(np.int64)
+    meetings = needed_words(lengths, share)[1]
     for batch in batches:
         docs = batch.column("doc_id").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
             words = split_words(data, offsets, fold_case=True)
-            start, hashes = windows(words, GRAM)
-            at, place = find_grams(hashes, seeds.grams)
+            at, place = find_words(words.hashes, seeds.words)
             if not len(at):
                 continue
-            copies = np.searchsorted(seeds.grams, seeds.grams[place], "right") - place
-            at = np.repeat(start[at], copies)
+            copies = np.searchsorted(seeds.words, seeds.words[place], "right") - place
+            at = np.repeat(at, copies)
             place = np.repeat(place, copies) + np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
             doc = np.searchsorted(words.first, at, "right") - 1
             item, origin = seeds.item[place], at - seeds.at[place]
             order = np.lexsort((origin, item, doc))
-            doc, item, origin = doc[order], item[order], origin[order]
+            doc, item, origin, inner = doc[order], item[order], origin[order], seeds.at[place[order]]
             # Seeds of one item that point to about the same place make one passage.
             fresh = np.ones(len(doc), bool)
-            fresh[1:] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(origin) > lengths[item[1:]])
+            fresh[1:] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(origin) > reach[item[1:]])
             first = np.flatnonzero(fresh)
             last = np.append(first[1:], len(doc)) - 1
+            longest = lengths.max()
+            met = np.bincount(np.unique((np.cumsum(fresh) - 1) * longest + inner) // longest, minlength=len(first))
+            enough = met >= meetings[item[first]]
+            first, last = first[enough], last[enough]
             doc, item = doc[first], item[first]
-            begin = np.maximum(origin[first] - lengths[item] // 2, words.first[doc])
-            stop = np.minimum(origin[last] + lengths[item] * 3 // 2 + 1, words.first[doc + 1])
+            begin = np.maximum(origin[first] - reach[item], words.first[doc])
+            stop = np.minimum(origin[last] + lengths[item] + reach[item], words.first[doc + 1])
             order = np.argsort(stop - begin)
             for some in np.split(order, range(512, len(order), 512)):
                 wanted = [items[i] for i in item[some]]
@@ -124,16 +128,27 @@ def _leaks(batches: Iterator[pa.RecordBatch], seeds: Seeds, ids: np.ndarray, ite
                                        "start": offset + end - back, "stop": offset + end + 1})
 
 
-def rare_seeds(grams: np.ndarray, item: np.ndarray, at: np.ndarray, frequency: np.ndarray) -> Seeds:
-    """The rarest n-gram of every STRETCH successive ones of an item (of all, if it has fewer)."""
-    chosen = set()
-    for group in np.split(np.arange(len(grams)), np.flatnonzero(np.diff(item)) + 1):
-        for k in range(max(1, len(group) - STRETCH + 1)):
-            near = group[k:k + STRETCH]
-            chosen.add(int(near[np.argmin(frequency[near])]))
-    keep = np.array(sorted(chosen), int)
-    keep = keep[np.argsort(grams[keep], kind="stable")]
-    return Seeds(grams[keep], item[keep], at[keep])
+def needed_words(lengths: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of an item are seeds, and how many of them any passage that reaches the share holds.
+
+    The share takes at least that part of the item's words unchanged, so of
+    all words but that part, and ``k`` more, at least ``k`` are unchanged.
+    """
+    unchanged = np.clip(np.ceil(lengths * share - 1e-9), 1, np.maximum(lengths, 1)).astype(np.int64)
+    meetings = np.minimum(unchanged, MEETINGS)
+    return lengths - unchanged + meetings, meetings
+
+
+def rare_seeds(items: list[np.ndarray], words: np.ndarray, frequency: np.ndarray, share: float) -> Seeds:
+    """The rarest words of each item, as many as it takes to meet every passage that reaches the share."""
+    lengths = np.array([len(i) for i in items])
+    item = np.repeat(np.arange(len(items)), lengths)
+    at = np.arange(len(item)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    hashes = np.concatenate(items)
+    order = np.lexsort((frequency[np.searchsorted(words, hashes)], item))
+    keep = order[(at < needed_words(lengths, share)[0][item]) & (lengths[item] >= LEAST_WORDS)]
+    keep = keep[np.argsort(hashes[keep], kind="stable")]
+    return Seeds(hashes[keep], item[keep], at[keep])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5) -> DataFrame:
@@ -141,7 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5) ->
 
     Returns doc_id, item_id, score and the words [start, stop) of the document:
     the best alignment of each pair that reaches ``share`` of the score of an
-    exact copy and has four successive words unchanged.  Items of fewer than three words, null texts and rows without
+    exact copy, wherever its words were changed.  Items of fewer than three words, null texts and rows without
     an id match nothing.  Test items reach the executors in parts of a bounded
     size, each compared with all documents.  Only A-Z are folded to lower case.
     """
@@ -153,25 +168,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5) ->
     parts, found = int(size // PART_BYTES) + 1, None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().combine_chunks()
-        ids, hashes, grams, item, at = own["item_id"].to_numpy(), [], [], [], []
+        ids, hashes = own["item_id"].to_numpy(), []
         for chunk in own["text"].chunks:
             for _, data, offsets in text_slices(chunk):
                 words = split_words(data, offsets, fold_case=True)
-                start, gram = windows(words, GRAM)
-                inner = np.searchsorted(words.first, start, "right") - 1
-                grams.append(gram)
-                item.append(inner + len(hashes))
-                at.append(start - words.first[inner])
                 hashes += np.split(words.hashes, words.first[1:-1])
-        if not sum(map(len, grams)):
+        if max(map(len, hashes), default=0) < LEAST_WORDS:
             continue
-        grams, item, at = map(np.concatenate, (grams, item, at))
-        distinct, place = np.unique(grams, return_inverse=True)
-        counts = (docs.mapInArrow(partial(_count, grams=distinct), "place long, n long")
+        distinct = np.unique(np.concatenate(hashes))
+        counts = (docs.mapInArrow(partial(_count, wanted=distinct), "place long, n long")
                   .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
         frequency = np.zeros(len(distinct), np.int64)
         frequency[counts["place"].to_numpy()] = counts["n"].to_numpy()
-        seeds = rare_seeds(grams, item, at, frequency[place])
+        seeds = rare_seeds(hashes, distinct, frequency, share)
         leaks = saved(docs.mapInArrow(partial(_leaks, seeds=seeds, ids=ids, items=hashes, share=share),
                                       "doc_id long, item_id long, score double, start long, stop long"),
                       f"{folder}/part-{part}")

@@ -53,9 +53,7 @@ def test_leaks_equal_plain_alignment(spark, monkeypatch, part_bytes):
     rows = find_leaks(table, bench).collect()
     got = {(r.doc_id, r.item_id): r.score for r in rows}
     texts, tests = dict(docs), dict(items)
-    runs = lambda words: {tuple(words[i:i + 4]) for i in range(len(words) - 3)}
-    assert got.items() <= want.items()
-    assert len(want) > 50 and all(pair in got for pair in want if runs(texts[pair[0]]) & runs(tests[pair[1]]))
+    assert len(want) > 50 and got == want
     for r in rows:
         assert plain_score(tests[r.item_id], texts[r.doc_id][r.start:r.stop]) == round(r.score * 2 * len(tests[r.item_id]))
 
@@ -68,3 +66,16 @@ def test_batched_alignment_and_empty_tables(spark):
     assert score.tolist() == [plain_score(a.tolist(), b.tolist()) for a, b in pairs]
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(none.withColumnRenamed("item_id", "doc_id"), none).count() == 0
+
+
+def test_copies_without_a_run_of_unchanged_words_are_found(spark):
+    item = [f"w{i}" for i in range(24)]
+    texts = [[f"x{i}" if i % 4 == 3 else w for i, w in enumerate(item)],
+             [f"x{i}" if i % 3 == 2 else w for i, w in enumerate(item)],
+             [w for i, word in enumerate(item) for w in (word, f"x{i}")],
+             item[:12], item[:11]]
+    docs = spark.createDataFrame([(i, " ".join(["start"] * 50 + t + ["end"] * 50)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in find_leaks(docs, bench).collect()}
+    assert got == {i: plain_score(item, t) / 48 for i, t in enumerate(texts[:4])}
