@@ -246,6 +246,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group."""
+    """The documents without all but the first of each near-duplicate group.
+
+    One row stays of those that repeat an id.  Rows without an id all stay.
+    """
     kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    known = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    return known.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)

@@ -168,10 +168,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with repeated passages cut out of their texts."""
-    cut = cut_repeats(docs).select("doc_id", F.col("text").alias("left_text"), "n_removed")
-    changed = F.col("n_removed") > 0
-    return docs.join(cut, "doc_id").select(*(
+    """The documents with repeated passages cut out of their texts, a row for each; those without an id stay as they are."""
+    cut = (cut_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
+           .select("doc_id", F.col("text").alias("left_text")))
+    changed = F.col("left_text").isNotNull()
+    return docs.join(cut, "doc_id", "left").select(*(
         F.when(changed, F.col("left_text")).otherwise(F.col("text")).alias(c) if c == "text" else
         F.when(changed, F.length("left_text").cast("long")).otherwise(F.col(c)).alias(c) if c == "n_chars" else
         F.col(c) for c in docs.columns))

@@ -4,7 +4,7 @@ import random
 import re
 
 from jobfeed.llm.graph import components
-from jobfeed.llm.near_duplicates import near_duplicates
+from jobfeed.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from jobfeed.session import run_dir
 
 
@@ -83,3 +83,13 @@ def test_components_of_a_long_chain(spark):
     links = list(zip(names[:40], names[1:41])) + list(zip(names[41:], names[42:]))
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long"), run_dir(spark, "chain")).collect()))
     assert got == {**dict.fromkeys(names[:41], min(names[:41])), **dict.fromkeys(names[41:], min(names[41:]))}
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_are_one_document(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    rows = [("a", 1, long), ("a", 1, long), ("b", 2, long), ("c", None, long), ("d", None, long), ("d", None, long),
+            ("e", 3, "alone"), ("e", 3, "alone"), ("f", 4, None)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    got = drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], *rows[3:7], rows[8]], key=str)
