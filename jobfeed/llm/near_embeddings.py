@@ -4,7 +4,7 @@ Equal vectors are merged first and counted with their number.  The rest is
 dealt into shards by hash, each with a small-world graph of its own, and every
 block of vectors visits every shard.  A search whose beam holds nothing but
 links may have missed some, so its beam is widened; and in each visit some
-vectors are compared with the whole shard, which widens all beams until
+vectors, those with links first, are compared with the whole shard, which widens all beams until
 nothing is missing for them.  Cosines are then taken again in double precision.
 """
 
@@ -50,24 +50,51 @@ def _build(table: pa.Table) -> pa.Table:
         "start": pa.array([graph.start], pa.int32())})
 
 
+def adrift(graph: small_world.Graph) -> np.ndarray:
+    """Points that no chain of links from the start reaches."""
+    links, reached = graph.layers[-1], np.zeros(len(graph.points), bool)
+    fresh = np.array([graph.start])
+    while len(fresh):
+        reached[fresh] = True
+        fresh = np.unique(links[fresh])
+        fresh = fresh[fresh >= 0]
+        fresh = fresh[~reached[fresh]]
+    return np.flatnonzero(~reached)
+
+
 def search(graph: small_world.Graph, queries: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, point) of all pairs whose cosine reaches ``bound``, with beams widened until the audit passes."""
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    wanted = (queries[audited] @ graph.points.T >= bound).sum(axis=1)
+    """(query, point) of all pairs whose cosine reaches ``bound``, with beams widened until the audit passes.
+
+    Points that links don't reach are compared with every query, and a query
+    whose beam would be as wide as the shard is compared with every point.
+    """
     met: list = [np.zeros(0, int)] * len(queries)
-    rows, width, everyone = np.arange(len(queries)), 32, 32
+    rows, width, everyone, audited = np.arange(len(queries)), 32, 32, None
+    apart = adrift(graph)
     while len(rows):
         again = []
         step = max(8, min(small_world.BATCH, (1 << 16) // width))
         for at in range(0, len(rows), step):
             own = rows[at:at + step]
+            if width >= len(graph.points):
+                for row, hit in zip(own, queries[own] @ graph.points.T >= bound):
+                    met[row] = np.flatnonzero(hit)
+                continue
             found, cosine = small_world.nearest(graph, queries[own], width)
             for row, ids, hit in zip(own, found, cosine >= bound):
                 met[row] = ids[hit]
-            if width < len(graph.points):
-                again.append(own[cosine[:, -1] >= bound])
+            if len(apart):
+                for row, hit in zip(own, queries[own] @ graph.points[apart].T >= bound):
+                    met[row] = np.union1d(met[row], apart[hit])
+            again.append(own[cosine[:, -1] >= bound])
         rows, width = np.concatenate(again) if again else rows[:0], width * 4
         if not len(rows) and everyone < len(graph.points):
+            if audited is None:
+                # One link may be the vector itself; those with more can show what a search misses.
+                links = np.array([len(m) for m in met])
+                some = np.argsort(-links, kind="stable")[:max(AUDITED, (links > 1).sum())]
+                audited = some[np.linspace(0, len(some) - 1, min(AUDITED, len(some))).astype(int)]
+                wanted = (queries[audited] @ graph.points.T >= bound).sum(axis=1)
             if any(len(met[a]) < n for a, n in zip(audited, wanted)):
                 everyone *= 4
                 rows, width = np.arange(len(queries)), everyone

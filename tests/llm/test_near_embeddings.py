@@ -3,6 +3,7 @@
 import numpy as np
 
 from jobfeed.llm import near_embeddings as ne
+from jobfeed.llm import small_world
 
 
 def by_hand(rows, cosine=0.95):
@@ -35,3 +36,15 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert ne.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_points_that_no_link_reaches_are_found():
+    random = np.random.default_rng(3)
+    points = random.normal(size=(600, 24)).astype(np.float32)
+    points[300:310] = points[5] + random.normal(size=(10, 24)) * 0.05
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = small_world.build(points)
+    lost = [i for i in (7, 301, 450) if i != graph.start]
+    layers = [np.where(np.isin(links, lost), -1, links) for links in graph.layers]
+    row, point = ne.search(small_world.Graph(points, layers, graph.start), points, 0.95)
+    assert set(zip(row.tolist(), point.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(points @ points.T >= 0.95))))
