@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from jobfeed.llm.words import documents, saved, split_words, text_slices
 from jobfeed.session import run_dir
 
-LEAST_WORDS = 3  # shorter test items match nothing
 MEETINGS = 3  # seeds of an item that a passage must hold
 MATCH, MISMATCH, GAP = 2, 1, 1
 PART_BYTES = 32 << 20  # test items that are sent to the executors at once
@@ -113,7 +112,8 @@ def _leaks(batches: Iterator[pa.RecordBatch], seeds: Seeds, ids: np.ndarray, ite
             begin = np.maximum(origin[first] - reach[item], words.first[doc])
             stop = np.minimum(origin[last] + lengths[item] + reach[item], words.first[doc + 1])
             order = np.argsort(stop - begin)
-            for some in np.split(order, range(512, len(order), 512)):
+            for head in range(0, len(order), 512):
+                some = order[head:head + 512]
                 wanted = [items[i] for i in item[some]]
                 passages = [words.hashes[a:b] for a, b in zip(begin[some], stop[some])]
                 score, end = align(wanted, passages)
@@ -139,26 +139,29 @@ def needed_words(lengths: np.ndarray, share: float) -> tuple[np.ndarray, np.ndar
     return lengths - unchanged + meetings, meetings
 
 
-def rare_seeds(items: list[np.ndarray], words: np.ndarray, frequency: np.ndarray, share: float) -> Seeds:
+def rare_seeds(items: list[np.ndarray], words: np.ndarray, frequency: np.ndarray, share: float,
+               least_words: int) -> Seeds:
     """The rarest words of each item, as many as it takes to meet every passage that reaches the share."""
     lengths = np.array([len(i) for i in items])
     item = np.repeat(np.arange(len(items)), lengths)
     at = np.arange(len(item)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     hashes = np.concatenate(items)
     order = np.lexsort((frequency[np.searchsorted(words, hashes)], item))
-    keep = order[(at < needed_words(lengths, share)[0][item]) & (lengths[item] >= LEAST_WORDS)]
+    keep = order[(at < needed_words(lengths, share)[0][item]) & (lengths[item] >= least_words)]
     keep = keep[np.argsort(hashes[keep], kind="stable")]
     return Seeds(hashes[keep], item[keep], at[keep])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5, least_words: int = 3) -> DataFrame:
     """Test items (item_id, text) that documents (doc_id, text) hold, whole or edited.
 
     Returns doc_id, item_id, score and the words [start, stop) of the document:
     the best alignment of each pair that reaches ``share`` of the score of an
-    exact copy, wherever its words were changed.  Items of fewer than three words, null texts and rows without
-    an id match nothing.  Test items reach the executors in parts of a bounded
-    size, each compared with all documents.  Only A-Z are folded to lower case.
+    exact copy, wherever its words were changed.  Items of fewer than
+    ``least_words`` words, null texts and rows without an id match nothing;
+    rows that repeat an id count as one document, with its best alignment.
+    Test items reach the executors in parts of a bounded size, each compared
+    with all documents.  Only A-Z are folded to lower case.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "benchmark-leaks")
@@ -173,14 +176,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, share: float = 0.5) ->
             for _, data, offsets in text_slices(chunk):
                 words = split_words(data, offsets, fold_case=True)
                 hashes += np.split(words.hashes, words.first[1:-1])
-        if max(map(len, hashes), default=0) < LEAST_WORDS:
+        if max(map(len, hashes), default=0) < max(least_words, 1):
             continue
         distinct = np.unique(np.concatenate(hashes))
         counts = (docs.mapInArrow(partial(_count, wanted=distinct), "place long, n long")
                   .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
         frequency = np.zeros(len(distinct), np.int64)
         frequency[counts["place"].to_numpy()] = counts["n"].to_numpy()
-        seeds = rare_seeds(hashes, distinct, frequency, share)
+        seeds = rare_seeds(hashes, distinct, frequency, share, least_words)
         leaks = saved(docs.mapInArrow(partial(_leaks, seeds=seeds, ids=ids, items=hashes, share=share),
                                       "doc_id long, item_id long, score double, start long, stop long"),
                       f"{folder}/part-{part}")

@@ -79,3 +79,13 @@ def test_copies_without_a_run_of_unchanged_words_are_found(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = {r.doc_id: r.score for r in find_leaks(docs, bench).collect()}
     assert got == {i: plain_score(item, t) / 48 for i, t in enumerate(texts[:4])}
+
+
+def test_texts_with_too_few_seeds_hold_nothing(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, "one w3 here and no more"), (1, item), (1, item), (2, "w3 " * 50)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "here and")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in find_leaks(docs.where("text != text OR doc_id = 2"), bench).collect()] == []
+    assert [(r.doc_id, r.item_id, r.score) for r in find_leaks(docs, bench).collect()] == [(1, 1, 1.0)]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench, least_words=2).collect()} == {(1, 1), (1, 2)}
