@@ -89,9 +89,10 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """The words of the texts that ``offsets`` cuts ``data`` into."""
-    inside = ~IS_SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+                is_break: np.ndarray = IS_SPACE) -> Words:
+    """The words of the texts that ``offsets`` cuts ``data`` into, by the bytes that end a word."""
+    inside = ~is_break[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.zeros_like(inside), np.zeros_like(inside)
