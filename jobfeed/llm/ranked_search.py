@@ -91,7 +91,7 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, column: np.nd
     least = np.ones(len(ids), np.int64)  # a document below this is not among the query's k best
     step = max(most // len(ids), 1)
     for batch in batches:
-        known = pa.compute.is_valid(batch.column("doc_id")).to_numpy(zero_copy_only=False)
+        known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
         doc_ids = batch.column("doc_id").fill_null(0).to_numpy()
         for row, hashes, first in terms_of(batch.column("text")):
             doc, place, count = _met(hashes, first, wanted)
