@@ -15,6 +15,8 @@ from jobfeed.functions.urls import canonical_url, resolve_url, strip_query, url_
 from jobfeed.functions.xpaths import has_class, xall, xstr
 from jobfeed.operators.extract import is_live
 from jobfeed.operators.parse import parse_pages, spread_for_parsing
+from jobfeed.operators.reach import least_depths
+from jobfeed.session import shared_dir
 
 # Offer lists on HTML listing pages, and the unwrapped rows of partial responses.
 OFFER_LIST_LINKS = (f"//ul[{has_class('offers-list')}]//a[@href]/@href"
@@ -329,26 +331,20 @@ def reachable_pages(pages: DataFrame, seeds: DataFrame, max_depth: int | None =
     """Urls reachable from the seed pages by at most ``max_depth`` links, with least depth.
 
     ``max_depth`` of None walks to the end.  Only pages with links of their
-    own are walked, breadth-first: each round joins the frontier to the link
-    edges and drops urls already reached.  Urls without links, by far the
-    most, are attached in one join at the end.
+    own are walked.  Urls without links, by far the most, are attached in one
+    join at the end.
     """
     stored_urls = pages.select("url").where(F.col("url").isNotNull()).distinct() \
         .withColumn("stored", F.lit(True))
+    shared_dir(pages.sparkSession)
     edges = link_edges(pages).checkpoint()
     walked = edges.join(edges.select(F.col("src_url").alias("dst_url")).distinct(), "dst_url", "left_semi")
-    start = seeds.select("provider", "url").join(stored_urls.select("url"), "url", "inner") \
-        .groupBy("url").agg(F.min("provider").alias("provider")).withColumn("depth", F.lit(0))
-    reached = start.checkpoint()
-    frontier, depth = reached, 0
-    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
-        depth += 1
-        nxt = frontier.join(walked, frontier["url"] == walked["src_url"], "inner") \
-            .select(F.col("dst_url").alias("url"), "provider")
-        frontier = nxt.join(reached.select("url"), "url", "left_anti") \
-            .groupBy("url").agg(F.min("provider").alias("provider")) \
-            .withColumn("depth", F.lit(depth)).checkpoint()
-        reached = reached.unionByName(frontier).checkpoint()
+    start = seeds.select("provider", "url").join(stored_urls.select("url"), "url", "inner")
+    reached = least_depths(start.select(F.col("url").alias("node"), F.col("provider").alias("label")),
+                           walked.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))) \
+        .select(F.col("node").alias("url"), F.col("label").alias("provider"), "depth")
+    if max_depth is not None:
+        reached = reached.where(F.col("depth") <= max_depth)
     linked = reached.join(edges, reached["url"] == edges["src_url"], "inner") \
         .select(F.col("dst_url").alias("url"), "provider", (F.col("depth") + 1).alias("depth"))
     if max_depth is not None:
