@@ -1,65 +1,53 @@
 """Read keys from JSON-LD scripts without a per-row Python parser.
 
-The script text is cut into JSON string tokens with one regular expression,
-scanning left to right, so a key name that appears inside a string value is
-never mistaken for a key.  The value of the *last* occurrence of a key, at any
-depth, is taken, and JSON escapes are decoded with ``get_json_object``.
-Text that is not valid JSON gives '' for every key.
+The value after a key's last occurrence is taken, at any depth.  Quotes inside
+strings are escaped, so a quoted key name before a colon is always a key.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobfeed.functions.text import col_of
 
-_STRING = r'"((?:[^"\\]|\\.)*)"'
-_FLAT = r'(?:[^\[\]{}"]|"(?:[^"\\]|\\.)*")*'
-# One match per JSON string token; when the token is a key, groups 3 to 5 hold
-# its value: a string (group 3), a scalar literal (group 4), or an array or
-# object without further ones inside (group 5, which is only looked at, so
-# that keys inside it are matched too).
-_TOKEN = (
-    _STRING
-    + r'(?:\s*(:)\s*(?:"((?:[^"\\]|\\.)*)"|(-?[0-9][^,}\]\s]*|true|false|null)'
-    + r"|(?=(\[" + _FLAT + r"\]|\{" + _FLAT + r"\})))?)?"
-)
+# Possessive, so that long strings with many escapes don't nest calls.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_PIECE = _STRING + r'|[\[\]{}]|[^"\[\]{}]++'
 
 
-def json_key_values(c) -> Column:
-    """Array of (key, value) structs for every key in the JSON text, in order."""
-    col = col_of(c)
-    keys = F.regexp_extract_all(col, F.lit(_TOKEN), 1)
-    colons = F.regexp_extract_all(col, F.lit(_TOKEN), 2)
-    strings = F.regexp_extract_all(col, F.lit(_TOKEN), 3)
-    scalars = F.regexp_extract_all(col, F.lit(_TOKEN), 4)
-    nested = F.regexp_extract_all(col, F.lit(_TOKEN), 5)
-    zipped = F.arrays_zip(keys.alias("k"), colons.alias("c"), strings.alias("s"), scalars.alias("n"),
-                          nested.alias("j"))
-    return F.filter(zipped, lambda z: z["c"] == ":")
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else; keys may repeat."""
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("[["), text, F.lit("],0]"))) == 2
+    return F.coalesce(one & closed, F.lit(False))
 
 
-def _unescape(raw: Column) -> Column:
-    return F.get_json_object(F.concat(F.lit('["'), raw, F.lit('"]')), "$[0]")
+def _bracketed(text: Column) -> Column:
+    """The array or object that the text starts with, as written."""
+    def add(seen: Column, piece: Column) -> Column:
+        depth = seen["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        return F.when((seen["depth"] == 0) & (seen["length"] > 0), seen).otherwise(
+            F.struct(depth.alias("depth"), (seen["length"] + F.length(piece)).alias("length")))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length"))
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    return F.substring(text, F.lit(1), F.aggregate(pieces, start, add)["length"])
 
 
-def last_value(pairs: Column, key: str) -> Column:
-    """Decoded value of the last occurrence of ``key``; '' when absent."""
-    hits = F.filter(pairs, lambda z: z["k"] == key)
-    last = F.try_element_at(hits, F.lit(-1))
-    value = F.when(last["s"] != "", _unescape(last["s"])) \
-        .when(last["j"] != "", last["j"]) \
-        .when(last["n"].isin("null"), F.lit("")) \
-        .otherwise(last["n"])
-    return F.coalesce(value, F.lit(""))
+def last_value(text: Column, key: str) -> Column:
+    """The value of the key's last occurrence: strings decoded, others as written; '' for null or no value."""
+    parts = F.split(text, rf'(?<!\\)"{re.escape(key)}"\s*:\s*')
+    rest = F.element_at(parts, -1)
+    string = F.get_json_object(F.concat(F.lit("["), F.regexp_extract(rest, "^" + _STRING, 0), F.lit("]")), "$[0]")
+    plain = F.regexp_extract(rest, r"^[^,}\]\s]*", 0)
+    value = F.when(rest.startswith('"'), string).when(rest.rlike(r"^[\[{]"), _bracketed(rest)).when(plain != "null", plain)
+    return F.coalesce(F.when(F.size(parts) > 1, value), F.lit(""))
 
 
 def jsonld_values(script, keys: list[str]) -> dict[str, Column]:
     """Values for ``keys`` from one JSON-LD script text ('' if absent or invalid)."""
     text = col_of(script)
-    # The variant parser refuses an object that repeats a key, the path reader doesn't.
-    valid = F.try_parse_json(text).isNotNull() | (
-        F.get_json_object(text, "$").isNotNull() & text.rlike(r"[}\]]\s*$"))
-    pairs = json_key_values(text)
-    return {k: F.when(valid, last_value(pairs, k)).otherwise(F.lit("")) for k in keys}
+    valid = is_json(text)
+    return {k: F.when(valid, last_value(text, k)).otherwise(F.lit("")) for k in keys}

@@ -19,8 +19,8 @@ UNICODE_SPACES = (
 _UNICODE_SPACE_RUN = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_SPACES) + "]+"
 
 # Opening tags that become a line break: a name that starts with h and a
-# digit, or is exactly br, p, tr or li, in any case.
-LINE_BREAK_TAG = r"(?i)<(?:h[0-9][^\s/>]*|br|p|tr|li)(?=[\s/>])[^>]*>"
+# digit, or with br, p, tr or li, in any case (so pre and link count too).
+LINE_BREAK_TAG = r"(?i)<(?:h[0-9]|br|p|tr|li)[^>]*>"
 
 # ASCII whitespace only: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
@@ -45,7 +45,7 @@ def html_to_text(c) -> Column:
 
     In order: collapse ASCII whitespace runs to one space; replace each
     opening tag whose name starts with ``h`` and a digit, ``br``, ``p``, ``tr``
-    or ``li`` (any case) by a newline; delete every other tag, comments
+    or ``li`` (any case, so ``pre`` and ``link`` too) by a newline; delete every other tag, comments
     included (``<`` to the next ``>``); strip Unicode whitespace at both ends.
     Escaped ``&amp;``, ``&lt;`` and ``&gt;`` are left as they are.
     """

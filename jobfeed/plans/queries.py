@@ -40,6 +40,7 @@ from jobfeed.sources.seeds import expand_seeds as expand_seed_rows
 from jobfeed.sources.tables import read_pages as read_tagged_pages
 from jobfeed.sources.tables import read_table
 from jobfeed.streaming import offers as SO
+from jobfeed.streaming.requests import read_new_requests
 from jobfeed.streaming.requests import stream_new_requests as new_request_stream
 
 # The run instant stamped on published offers when a job is run without one:
@@ -366,6 +367,11 @@ def write_offers(spark: SparkSession, d: str, fmt: str = "json") -> DataFrame:
     return sinks.read_offers(spark, path, published.schema, fmt)
 
 
+def export_offers_xml(spark: SparkSession, d: str) -> DataFrame:
+    """Offers exported as an XML feed and read back."""
+    return write_offers(spark, d, "xml")
+
+
 def incremental_extract(spark: SparkSession, d: str) -> DataFrame:
     """Two incremental runs over the table; the second finds nothing new."""
     state = run_dir(spark, "incremental_extract")
@@ -543,12 +549,8 @@ def stream_new_requests(spark: SparkSession, d: str) -> DataFrame:
     """Requests that start a new episode within the default 7-day horizon."""
     out = run_dir(spark, "stream_new_requests")
     requests = SO.request_stream(spark, d, glob="crawl_requests.parquet")
-    query = new_request_stream(requests).writeStream.format("parquet") \
-        .option("path", f"{out}/requests").option("checkpointLocation", f"{out}/_checkpoint") \
-        .trigger(availableNow=True).start()
-    SO.run_to_end(query)
-    return spark.read.parquet(f"{out}/requests")
-
+    SO.run_to_end(new_request_stream(requests, out, f"{out}/_checkpoint"))
+    return read_new_requests(spark, out)
 
 
 # -- offers over time ---------------------------------------------------------

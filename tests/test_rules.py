@@ -80,7 +80,7 @@ def html_to_text_by_hand(s):
         if end > i:
             name = re.split(r"[ /]", s[i + 1:end], maxsplit=1)[0]
             lname = _afold(name)
-            if lname in ("br", "p", "tr", "li") or (len(lname) >= 2 and lname[0] == "h" and lname[1] in "0123456789"):
+            if lname.startswith(("br", "p", "tr", "li")) or (len(lname) >= 2 and lname[0] == "h" and lname[1] in "0123456789"):
                 out.append("\n")
                 i = end + 1
                 continue
@@ -153,7 +153,8 @@ HTML_CASES = [
     ("<ul><li>a</li> <li>b</li></ul>", "a \nb"),
     ("<p>a</p><br><p>b</p>", "a\n\nb"),
     ("<tr><td>a</td><td>b</td></tr>", "ab"),
-    ("a<pre>b</pre>", "ab"),  # whole tag names only: pre is not p
+    ("a<pre>b</pre>", "a\nb"),  # a name that starts with p is enough
+    ("a<PARAM x>b<track>c<link/>d<span>e</link>", "a\nb\nc\nde"),
     ("a<P class='x'>b<BR/>c", "a\nb\nc"),
     ("<h10>x</h10><hr>y", "xy"),
     ("<p>R&amp;D</p>", "R&amp;D"),
@@ -289,6 +290,14 @@ def test_hosts_queries_and_canonical_form(spark):
     ('{"hiringOrganization": {"name": "Outer"}, "name": "Last"}', ("", "Last")),
     ('{"description": "name: \\"x\\"", "datePosted":"2026-02-03"}', ("2026-02-03", "")),
     ('not json {"name": "x"}', ("", "")),
+    ('{"name": "x"} and more', ("", "")),
+    ('{"name": "x"}, {"name": "y"}', ("", "")),
+    ('{"name": "x"}],[{"name": "y"}', ("", "")),
+    ('{"name": "x", }', ("", "")),
+    ('{"datePosted": null, "name": [{"name": "py", "of": [{"a": ["]"]}, 1.50]}, 2], "z": 3}', ("", "py")),
+    ('{"name": "x", "datePosted": [{"of": [{"a": ["]"]}, 1.50]}, 2], "z": 3}', ('[{"of": [{"a": ["]"]}, 1.50]}, 2]', "x")),
+    ('{"datePosted": -1.50, "name": {}, "a": "name"}', ("-1.50", "{}")),
+    ('{"text": "' + 'é\\n\\"name\\": ' * 40_000 + '", "name": "' + "a\\n" * 40_000 + '"}', ("", "a\n" * 40_000)),
     (None, ("", "")),
 ])
 def test_jsonld_values(spark, text, want):
