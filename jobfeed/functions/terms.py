@@ -7,7 +7,6 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ def terms_in(text: Column, terms: list[str]) -> Column:
 
     One pass finds all terms at once, however many there are.  NULL has none.
     """
+    import ahocorasick  # only this function needs it
+
     @F.pandas_udf("array<string>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         places = defaultdict(list)

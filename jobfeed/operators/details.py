@@ -63,48 +63,25 @@ def _text_of(ordinal: Column) -> Column:
     return ustrip(markup_text(outer_markup(F.col("xml"), F.col("spans"), ordinal)))
 
 
-def _span_start(ordinal: Column) -> Column:
-    return F.element_at(F.col("spans"), ordinal * 2 - 1)
-
-
-def _span_end(ordinal: Column) -> Column:
-    return F.element_at(F.col("spans"), ordinal * 2)
-
-
-def _parent(ordinal: Column) -> Column:
-    """Ordinal of the element's parent: the nearest earlier element whose span
-    encloses it (0, the document root, when there is none)."""
-    earlier = F.when(ordinal > 1, F.sequence(ordinal - 1, F.lit(1), F.lit(-1))) \
-        .otherwise(F.array().cast("array<int>"))
-    enclosing = F.filter(earlier, lambda p: _span_end(p) >= _span_end(ordinal))
-    return F.coalesce(F.try_element_at(enclosing, F.lit(1)), F.lit(0))
-
-
 def label_pairs(pages: DataFrame) -> DataFrame:
     """Label cells (text ending in ':') and the text of the next sibling cell.
 
-    All cells of a page are read with one path; each cell's parent comes
-    from the element spans, and a label's value is the first later cell,
-    outside the label, with the same parent (XPath's
-    ``following-sibling::td[1]``).  One row per label in document order;
+    All cells of a page are read with one path and sorted by parent, which puts
+    each cell right before its next sibling (XPath's ``following-sibling::td[1]``),
+    so time grows with the number of cells.  One row per label in document order;
     ``position`` counts labels only.
     """
-    docs = parse_pages(spread_for_parsing(pages.select("page_id", "html")))
-    cells = F.transform(_ordinals(TABLE_CELLS), lambda o: F.struct(
-        o.alias("o"), _parent(o).alias("parent"), _span_start(o).alias("start"), _span_end(o).alias("end"),
-        _text_of(o).alias("text")))
+    docs = parse_pages(spread_for_parsing(pages.select("page_id", "html")), parents=True)
+    cells = F.array_sort(F.transform(_ordinals(TABLE_CELLS), lambda o: F.struct(
+        F.element_at("parents", o).alias("parent"), o.alias("o"), _text_of(o).alias("text"))))
     staged = docs.select("page_id", cells.alias("_cells"))
 
-    def value_of(c: Column) -> Column:
-        siblings = F.filter(F.col("_cells"), lambda v: (v["o"] > c["o"]) & (v["start"] >= c["end"])
-                            & (v["parent"] == c["parent"]))
-        return F.try_element_at(siblings, F.lit(1))
-
-    pairs = F.transform(F.filter(F.col("_cells"), lambda c: c["text"].endswith(":")),
-                        lambda c: F.struct(c["text"].alias("label"), value_of(c)["text"].alias("value"),
-                                           value_of(c).isNotNull().alias("has_value")))
+    def pair(c: Column, i: Column) -> Column:
+        after = F.get("_cells", i + 1)
+        return F.struct(c["o"].alias("o"), c["text"].alias("label"),
+                        F.when(after["parent"] == c["parent"], after["text"]).alias("value"))
+    labels = F.array_sort(F.filter(F.transform("_cells", pair), lambda p: p["label"].endswith(":") & p["value"].isNotNull()))
     # Labels are numbered inside the page's own array, so no shuffle is needed.
-    labels = F.filter(pairs, lambda p: p["has_value"])
     return staged.select("page_id", F.posexplode(labels).alias("pos", "c")).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("position"),
         F.col("c.label").alias("label"), F.col("c.value").alias("value"))

@@ -30,7 +30,7 @@ DEAD_MARKER = "offre-non-trouvee"
 
 # Fields every layout yields before assembly.
 RAW_FIELDS = ["date", "date_raw", "title", "location", "contractKind", "company", "description_markup",
-              "remuneration", "reference", "sector", "jobKind_raw", "jobKind"]
+              "remuneration", "reference", "sector", "jobKind_raw", "jobKind", "offer_status"]
 
 
 def is_live(status: Column, url: Column) -> Column:
@@ -390,7 +390,8 @@ class Rule(NamedTuple):
     ``take`` picks the first match by default, the n-th, ``"last"``, or
     ``"all"`` elements joined by ``", "``.  Only what follows the first
     ``after`` counts, if given, and of that only what the first group of the
-    regular expression ``pattern`` matches.  ``one_line`` makes one space of
+    regular expression ``pattern`` matches.  With ``between``, all texts are
+    joined by it as they stand.  ``one_line`` makes one space of
     each run of white space.  ``default`` stands in for an empty value.
 
     ``date_format`` reads numeric dates; ``"written"`` reads dates with month
@@ -408,6 +409,7 @@ class Rule(NamedTuple):
     one_line: bool = False
     default: str = ""
     or_fetched: bool = False
+    between: str | None = None
 
 
 def _date_by(rule: Rule, raw: Column) -> Column:
@@ -425,7 +427,7 @@ def layout_of(rules: dict[str, Rule], normalise: bool = True) -> Layout:
     """A layout for a new site from a rule for each offer field.
 
     Fields: title, location, company, contractKind, sector, remuneration,
-    reference, jobKind, date and description (the markup of one element, or of
+    reference, jobKind, status (else ``new``), date and description (the markup of one element, or of
     all with a line break between).  Values are stripped, and '' where nothing
     matches or no rule is given.  The job kind is normalised, and the contract
     too unless ``normalise`` is off; without a date rule an offer has the date
@@ -448,7 +450,8 @@ def layout_of(rules: dict[str, Rule], normalise: bool = True) -> Layout:
             elif rule.path == PAGE_URL:
                 value = F.col("url")
             else:
-                value = F.array_join(texts_of(rule.path), ", ") if rule.path else F.lit("")
+                value = F.lit("") if not rule.path else F.array_join(texts_of(rule.path), ", ") if rule.between is None \
+                    else F.array_join(F.transform(markups_of(rule.path), markup_text), rule.between)
             value = after_first(value, rule.after) if rule.after else value
             value = F.regexp_extract(value, rule.pattern, 1) if rule.pattern else value
             value = collapse_spaces(value) if rule.one_line else ustrip(value)
@@ -466,7 +469,7 @@ def layout_of(rules: dict[str, Rule], normalise: bool = True) -> Layout:
             "date_raw": date_raw, "date": _date_by(rules["date"], date_raw) if "date" in rules else F.col("fetched_at"),
             "contractKind": normalize_contract(contract) if normalise else contract,
             "description_markup": markup(),
-            "jobKind_raw": text("jobKind"), "jobKind": normalize_job_kind(text("jobKind"))}
+            "jobKind_raw": text("jobKind"), "jobKind": normalize_job_kind(text("jobKind")), "offer_status": text("status")}
 
     return Layout({name: one(name, rule) for name, rule in rules.items() if has_lookup(rule)}, fields,
                   at_once=PATHS_AT_ONCE)
@@ -501,7 +504,7 @@ def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None,
     if aux_layouts:
         staged = staged.withColumn("_aux", _case(aux_layouts, lambda L: known[L].aux(picked[L])))
     per_layout = {L: known[L].fields(picked[L]) for L in layouts}
-    cols = {f: _case(layouts, lambda L, f=f: per_layout[L][f]) for f in RAW_FIELDS}
+    cols = {f: _case(layouts, lambda L, f=f: per_layout[L].get(f, F.lit(""))) for f in RAW_FIELDS}
     fields = staged.withColumns(cols).drop("_parts", "_aux")
     return fields.withColumn("description", description_of(F.col("description_markup")))
 
@@ -509,7 +512,7 @@ def select_raw_fields(docs: DataFrame, layouts: list[str] | None = None,
 def assemble_offers(fields: DataFrame, skills: Column | None = None) -> DataFrame:
     """Project raw fields to the fixed offer record.
 
-    Adds the constants (empty ``companyId``/``offerId``, status ``new``), the
+    Adds the constants (empty ``companyId``/``offerId``, status ``new`` where the page gives none), the
     provider's ``domain`` from its seed host, ``uid`` = provider-reference and
     ``skills`` (a caller's Column, default ``['skill']``).  ``contractKind`` is
     normalised where the provider's profile asks for it.
@@ -522,7 +525,7 @@ def assemble_offers(fields: DataFrame, skills: Column | None = None) -> DataFram
         "contractKind": contract,
         "companyId": F.lit(""),
         "offerId": F.lit(""),
-        "status": F.lit("new"),
+        "status": F.when(F.col("offer_status") != "", F.col("offer_status")).otherwise("new"),
         "domain": F.concat(F.lit("https://"), F.col("seed_host"), F.lit("/")),
         "uid": F.concat(F.col("provider"), F.lit("-"), F.col("reference")),
         "skills": skills,

@@ -181,8 +181,8 @@ def request_identity(method: Column, url: Column, body: Column) -> list[Column]:
     return [method.alias("method"), canonical_url(url).alias("url"), F.coalesce(body, F.lit("")).alias("body")]
 
 
-def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request identity with its first discovery.
+def dedupe_requests(requests: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One row per request identity with its first discovery, but for those already ``seen`` (method, url, body).
 
     ``min_by`` is a partial aggregate, so a hot identity is combined on the
     map side before the shuffle.
@@ -192,6 +192,9 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("request_key", "provider"), F.struct("discovered_at", "request_key"))
     agg = ident.groupBy("method", "url", "body").agg(
         first.alias("first"), F.count(F.lit(1)).alias("discoveries"), F.min("discovered_at").alias("first_seen"))
+    if seen is not None:
+        known = seen.select(*request_identity(F.col("method"), F.col("url"), F.col("body"))).distinct()
+        agg = agg.join(known, ["method", "url", "body"], "left_anti")
     return agg.select("method", "url", "body", F.col("first.request_key").alias("request_key"),
                       F.col("first.provider").alias("provider"), "discoveries", "first_seen")
 

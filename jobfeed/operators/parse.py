@@ -91,6 +91,7 @@ class _Repairer(HTMLParser):
         self.size = len(self.out[0])
         self.stack: list[tuple[str, int]] = []  # (tag, ordinal)
         self.spans: list[int] = []
+        self.parents: list[int] = []
         self.count = 0
 
     # -- output helpers -------------------------------------------------
@@ -112,6 +113,7 @@ class _Repairer(HTMLParser):
         parts.append("/>" if empty else ">")
         self._emit("".join(parts))
         self.spans.extend((start, 0))
+        self.parents.append(self.stack[-1][1] if self.stack else 0)
         if empty:
             self.spans[2 * ordinal - 1] = self.size
         else:
@@ -172,30 +174,30 @@ class _Repairer(HTMLParser):
             body += " "
         self._emit(f"<!--{body}-->")
 
-    def finish(self) -> tuple[str, list[int]]:
+    def finish(self) -> tuple[str, list[int], list[int]]:
         self.close()
         self._close_through(0)
         self._emit("</doc>")
-        return "".join(self.out), self.spans
+        return "".join(self.out), self.spans, self.parents
 
 
-def repair_html(html: str | None) -> tuple[str | None, list[int] | None, str | None]:
-    """Repair one page; returns (xml, spans, error).  NULL html gives NULLs."""
+def repair_html(html: str | None) -> tuple[str | None, list[int] | None, list[int] | None, str | None]:
+    """Repair one page; returns (xml, spans, parents, error).  NULL html gives NULLs."""
     if html is None:
-        return None, None, None
+        return None, None, None, None
     try:
         parser = _Repairer()
         parser.feed(html)
-        xml, spans = parser.finish()
-        return xml, spans, None
+        return *parser.finish(), None
     except Exception as exc:  # a bad page must not fail the task
-        return '<doc _i="0"/>', [], f"{type(exc).__name__}: {exc}"
+        return '<doc _i="0"/>', [], [], f"{type(exc).__name__}: {exc}"
 
 
 DOC_TYPE = T.StructType(
     [
         T.StructField("xml", T.StringType()),
         T.StructField("spans", T.ArrayType(T.IntegerType())),
+        T.StructField("parents", T.ArrayType(T.IntegerType())),
         T.StructField("parse_error", T.StringType()),
     ]
 )
@@ -208,7 +210,8 @@ def repair_html_udf(html: pd.Series) -> pd.DataFrame:
         {
             "xml": [r[0] for r in rows],
             "spans": [r[1] for r in rows],
-            "parse_error": [r[2] for r in rows],
+            "parents": [r[2] for r in rows],
+            "parse_error": [r[3] for r in rows],
         }
     )
 
@@ -220,17 +223,20 @@ def repair_html_udf(html: pd.Series) -> pd.DataFrame:
 _repair_once = repair_html_udf.asNondeterministic()
 
 
-def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def parse_pages(pages: DataFrame, html_col: str = "html", parents: bool = False) -> DataFrame:
     """Add ``xml``, ``spans`` and ``parse_error`` for each page, once.
 
+    With ``parents`` also the ordinal of each element's parent, 0 at the top.
+
     Runs the repair in Arrow batches on the executors; the page stays in its
     partition, so no shuffle is introduced.  Filters on page columns must be
     applied before this step (they are not pushed through it).  Persist the
     result when several jobs read it.
     """
     doc = _repair_once(F.col(html_col))
+    staged = pages.withColumn("_doc", doc)
     return (
-        pages.withColumn("_doc", doc)
+        (staged.withColumn("parents", F.col("_doc.parents")) if parents else staged)
         .withColumn("xml", F.col("_doc.xml"))
         .withColumn("spans", F.col("_doc.spans"))
         .withColumn("parse_error", F.col("_doc.parse_error"))

@@ -180,7 +180,7 @@ SITES = {
         "description": Rule("//article[@id='post-description']/div", "all"),
     }),
     "mbda-system": Site("www.mbda-systems.com", {
-        "title": Rule(_by_class("*", "job-title"), one_line=True),
+        "title": Rule(_by_class("*", "job-title"), "all", one_line=True, between=""),
         "date": Rule(_by_class("*", "date"), date_format="yyyy-MM-dd", pattern=r"(\S+)"),
         "contractKind": Rule(_COLUMN_ITEMS, 1),
         "location": Rule(_COLUMN_ITEMS, 2),
@@ -189,6 +189,7 @@ SITES = {
     }, normalise=False),
     "serva": Site("www.servagroupe-emploi.fr", {
         "title": Rule("//h1"),
+        "status": Rule(_labelled("*", "Statut", "span")),
         "sector": Rule(f"{_by_class('*', 'infoTechnique')}/{_item('li', 1)}/{_item('span', 1)}"),
         "date": Rule(_by_class("*", "soustitre"), date_format="written", pattern=r"\ble\s+(.*)"),
         "reference": Rule(_by_class("*", "soustitre"), pattern=r"^[^-.]*\.([^-.]*)"),

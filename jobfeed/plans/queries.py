@@ -31,6 +31,8 @@ from jobfeed.operators import validate as V
 from jobfeed.operators.details import icon_values, label_pairs, meta_token, page_headings_of
 from jobfeed.operators.parse import parse_pages as repair_pages
 from jobfeed.operators.parse import spread_for_parsing
+from jobfeed.operators.preview import preview_layout_change as preview
+from jobfeed.operators.search import search_offers as best_offers
 from jobfeed.operators.sites import site_offers
 from jobfeed.plans import batch as B
 from jobfeed.schema import OFFER_STORE
@@ -556,6 +558,7 @@ def stream_new_requests(spark: SparkSession, d: str) -> DataFrame:
 # -- offers over time ---------------------------------------------------------
 
 REVISIT_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+SEARCHES = ["cariste nuit", "infirmier", "électricien maintenance", "vendeur caisse week-end", "chauffeur PL permis"]
 SKILL_TERMS = ["permis", "logiciel", "outillage", "cuisine", "vente", "maintenance", "sécurité", "gestion"]
 
 
@@ -572,10 +575,41 @@ def close_delisted_offers(spark: SparkSession, d: str, now: dt.datetime = DEFAUL
     return sinks.read_current(spark, root, OFFER_STORE)
 
 
+def refresh_store(store: DataFrame, published: DataFrame, listings: DataFrame, root: str, now: dt.datetime) -> DataFrame:
+    """Write the store after a crawl as the next version under ``root``/store, and its changes beside it.
+
+    Offers are inserted and updated by their newest accepted page, then those
+    that their listings no longer show are closed.  Returns the changes.
+    """
+    spark = store.sparkSession
+    merged = LC.close_delisted_offers(ST.upsert_offer_store(store, published, now),
+                                      LC.delisted_urls(listings, LC.listed_offers(listings)), now)
+    sinks.rewrite_table(ST.with_kept_stamps(store, merged), f"{root}/store")
+    changes = ST.store_changes(store, sinks.read_current(spark, f"{root}/store", OFFER_STORE))
+    return spark.read.schema(changes.schema).parquet(sinks.rewrite_table(changes, f"{root}/changes"))
+
+
+def refresh_offer_store(spark: SparkSession, d: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The offers that a crawl added, changed, closed or reopened in the store."""
+    return refresh_store(read_table(spark, d, "offer_store"), _published_with_fetch(spark, d), _listings(spark, d),
+                         run_dir(spark, "refresh_offer_store"), now)
+
+
+def search_offers(spark: SparkSession, d: str, searches: list[str] = SEARCHES, k: int = 20) -> DataFrame:
+    """The best current offers for each search."""
+    return best_offers(latest_offer_version(spark, d), searches, k)
+
+
+def preview_layout_change(spark: SparkSession, d: str) -> DataFrame:
+    """What would change if the JSON-LD sites were read by rules alone."""
+    return preview(_pages(spark, d), _profiles(spark, d).where("layout = 'jsonld'"), CRITERIA_SITE)
+
+
 def offer_lifetimes(spark: SparkSession, d: str) -> DataFrame:
     """How long each offer stayed on its site's listings, and whether it has ended."""
     listings = _listings(spark, d)
-    listed = LC.listed_offers(listings)
+    shared_dir(spark)
+    listed = LC.listed_offers(listings).checkpoint()  # read twice, and each reading repairs all listings
     return LC.offer_lifetimes(listings, listed, LC.delisted_urls(listings, listed))
 
 

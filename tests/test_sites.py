@@ -75,11 +75,12 @@ PAGES = {
         <article id="post-description"><div>Souder</div></article>""",
         ("Soudeur", dt.datetime(2026, 2, 4), "Le Mans", "Manpower", "CDD", "Métal", "14 €", "metal-12", "Temps plein",
          "Souder")),
-    "mbda-system": ("/o/1", """<h2 class="job-title">Ingénieur</h2><p class="date">2026-02-11 10:00</p>
+    "mbda-system": ("/o/1", """<h2 class="job-title">Ingénieur </h2><h3 class="job-title"> radar
+        H/F</h3><p class="date">2026-02-11 10:00</p>
         <div class="col-md-8"><ul><li>Permanent</li><li>Bourges</li><li>M6</li></ul></div>
         <div class="col-lg-10"><p>Radar</p><p>Essais</p></div>""",
-        ("Ingénieur", dt.datetime(2026, 2, 11), "Bourges", "", "Permanent", "", "", "M6", "Temps plein", "Radar\n\nEssais")),
-    "serva": ("/o/1", """<h1>Tourneur</h1><p class="soustitre">Réf.S22 - publiée le 6 juillet 2026</p>
+        ("Ingénieur radar H/F", dt.datetime(2026, 2, 11), "Bourges", "", "Permanent", "", "", "M6", "Temps plein", "Radar\n\nEssais")),
+    "serva": ("/o/1", """<h1>Tourneur</h1><p>Statut : <span>Pourvue</span></p><p class="soustitre">Réf.S22 - publiée le 6 juillet 2026</p>
         <ul class="infoTechnique"><li><span>Usinage</span></li></ul><div class="fonction_contact"><p>Dole</p></div>
         <div class="infoContact"><h3>Contact<br>Serva Dole<br> </h3></div><div class="offre"><p>Tours</p></div>""",
         ("Tourneur", dt.datetime(2026, 7, 6), "Dole", "Serva Dole", "", "Usinage", "", "S22", "Temps plein", "Tours")),
@@ -116,6 +117,11 @@ def test_every_field_of_a_page(offers, name):
     assert dict(zip(FIELDS, PAGES[name][2])) == {f: offer[f] for f in FIELDS}
 
 
+def test_status_is_read_where_the_site_shows_one(offers):
+    assert {o.provider for o in offers if o.status != "new"} == {"serva"}
+    assert {o.status for o in offers if o.provider == "serva"} == {"Pourvue", "new"}
+
+
 def test_pages_without_any_field_still_give_a_row(offers):
     bare = [o for o in offers if o.page_id >= 100]
     assert len(bare) == len(SITES) and {o.title for o in bare} == {""}
