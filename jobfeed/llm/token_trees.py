@@ -5,7 +5,8 @@ of successive pre-tokens are the leaves of a segment tree whose nodes hold
 characters and tokens below them.  An edit finds its leaves by the character
 sums.  The text is cut anew from one leaf before them until a cut meets an old
 leaf boundary again; from there on every old pre-token still stands.  Only that
-region is encoded, and only sums above its leaves change.
+region is encoded, and only sums above its leaves change.  A region that has grown
+by much gets more leaves, for which the sums are laid out anew.
 """
 
 from __future__ import annotations
@@ -54,7 +55,11 @@ def build_tree(text: str, count: Counter) -> np.ndarray:
     """Characters and tokens (two columns) of every node; node 1 is the root, children of n are 2n and 2n+1."""
     found = PRE_TOKEN.findall(text)
     values = np.array([list(map(len, found)), [count[p] for p in found]], np.int32).T.reshape(-1, 2)
-    leaves = np.add.reduceat(values, range(0, len(found), LEAF)) if found else values
+    return sum_tree(np.add.reduceat(values, range(0, len(found), LEAF)) if found else values)
+
+
+def sum_tree(leaves: np.ndarray) -> np.ndarray:
+    """The tree over leaves of characters and tokens."""
     width = 1 << max(len(leaves) - 1, 0).bit_length()
     tree = np.zeros((2 * width, 2), np.int32)
     tree[width:width + len(leaves)] = leaves
@@ -74,8 +79,9 @@ def find_leaf(tree: np.ndarray, at: int) -> tuple[int, int]:
     return node, begin
 
 
-def apply_edit(text: str, tree: np.ndarray, start: int, stop: int, new: str, count: Counter) -> tuple[str, int]:
-    """Replace text[start:stop], update the tree in place, and return the text and how many characters were encoded."""
+def apply_edit(text: str, tree: np.ndarray, start: int, stop: int, new: str, count: Counter) -> tuple[str, np.ndarray, int]:
+    """Replace text[start:stop]; return the text, its tree (the given one, updated, if it has room) and how many
+    characters were encoded."""
     start = min(max(start, 0), len(text))
     stop = min(max(stop, start), len(text))
     edited = text[:start] + new + text[stop:]
@@ -87,10 +93,10 @@ def apply_edit(text: str, tree: np.ndarray, start: int, stop: int, new: str, cou
         begin -= int(tree[first, 0])
     shift = len(edited) - len(text)
     last, end = first, begin
-    size, tokens, at = 0, 0, begin
+    values, at = [], begin
     for match in PRE_TOKEN.finditer(edited, begin):
         at = match.end()
-        size, tokens = at - begin, tokens + count[match[0]]
+        values.append((len(match[0]), count[match[0]]))
         if at - shift < stop:
             continue
         while last < len(tree) and end < at - shift:
@@ -100,13 +106,19 @@ def apply_edit(text: str, tree: np.ndarray, start: int, stop: int, new: str, cou
             break
     else:
         last = len(tree)
+    room = last - first
+    size = LEAF if len(values) <= room * LEAF else -(-len(values) // room) if len(values) <= 2 * room * LEAF else LEAF
+    leaves = np.add.reduceat(np.array(values, np.int32), range(0, len(values), size)) if values else tree[:0]
+    if len(leaves) > room:
+        leaves = np.concatenate([tree[width:first], leaves, tree[last:]])
+        return edited, sum_tree(leaves[leaves[:, 0] > 0]), at - begin
     tree[first:last] = 0
-    tree[first] = size, tokens
+    tree[first:first + len(leaves)] = leaves
     low, high = first // 2, (last - 1) // 2
     while low:
         tree[low:high + 1] = tree[2 * low:2 * high + 2:2] + tree[2 * low + 1:2 * high + 2:2]
         low, high = low // 2, high // 2
-    return edited, size
+    return edited, tree, at - begin
 
 
 def _trees(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
@@ -125,7 +137,7 @@ def _edited(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.Reco
             text, tree, total = text.as_py() or "", np.array(tree.values, np.int32).reshape(-1, 2), 0
             for edit in edits.as_py() or []:
                 if edit and edit["start"] is not None and edit["stop"] is not None:
-                    text, size = apply_edit(text, tree, edit["start"], edit["stop"], edit["text"] or "", count)
+                    text, tree, size = apply_edit(text, tree, edit["start"], edit["stop"], edit["text"] or "", count)
                     total += size
             texts.append(text)
             trees.append(tree.ravel())
@@ -143,7 +155,7 @@ def read_ranks(ranks_file: str | None = None) -> bytes:
 
 
 def count_tokens(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """The documents (doc_id, text and, if there, edits) with tree and n_tokens; null texts have no tokens."""
+    """The documents (doc_id, text and, if there, edits) with tree and n_tokens, a row for each row; null texts have no tokens."""
     own = docs.select(F.col("doc_id").cast("long"), "text", *(c for c in docs.columns if c == "edits"))
     kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema)
     return own.mapInArrow(partial(_trees, ranks=read_ranks(ranks_file)), f"{kind}, tree array<int>, n_tokens long")
@@ -155,7 +167,7 @@ def recount(counted: DataFrame, ranks_file: str | None = None) -> DataFrame:
     ``counted`` is what count_tokens returned, with ``edits``, an array of
     (start, stop, text): characters of the text as the edit finds it, and what
     takes their place.  Places outside the text are moved to its ends; edits
-    with a null place are skipped.  Returns doc_id, text, tree, n_tokens,
+    with a null place are skipped.  Repeated rows are counted one by one.  Returns doc_id, text, tree, n_tokens,
     before (tokens before the edits) and encoded_chars.
     """
     return counted.select("doc_id", "text", "tree", "n_tokens", "edits").mapInArrow(

@@ -25,13 +25,26 @@ def test_any_edits_give_the_count_of_the_edited_text(monkeypatch):
             stop = min(len(text), start + pick.choice([0, 1, 3, 50]))
             new = random_text(pick, pick.choice([0, 1, 3, 30]))
             want = text[:start] + new + text[stop:]
-            text, _ = apply_edit(text, tree, start, stop, new, count)
+            text, tree, _ = apply_edit(text, tree, start, stop, new, count)
             assert text == want
             assert tree[1].tolist() == [len(text), len(count.encoding.encode_ordinary(text))]
             inner = np.arange(1, len(tree) // 2)
             assert (tree[inner] == tree[2 * inner] + tree[2 * inner + 1]).all()
 
 
+def test_a_long_inserted_passage_gets_leaves_of_its_own():
+    count, pick = counter(read_ranks()), random.Random(7)
+    text = "a short text that an edit makes long "
+    passage = "words of a passage that was put in " * 3300
+    text, tree, size = apply_edit(text, build_tree(text, count), 8, 8, passage, count)
+    assert size >= len(passage)
+    for _ in range(50):
+        at = pick.randrange(len(text))
+        text, tree, size = apply_edit(text, tree, at, at + 1, pick.choice(["x", " y z", ""]), count)
+        assert size < 1500
+    assert tree[1].tolist() == [len(text), len(count.encoding.encode_ordinary(text))]
+
+
 def test_only_the_edited_region_is_encoded(spark):
     text = "some words of a text that is long enough " * 500
     edits = [(100, 103, "XY"), (15000, 15000, " new words here"), (-5, 2, None), (None, 3, "x"), (10 ** 7, 10 ** 7, "end")]
