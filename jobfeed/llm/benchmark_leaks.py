@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm.words import documents, saved, split_words, text_slices
+from jobfeed.llm.words import documents, judging_every_row, saved, split_words, text_slices
 from jobfeed.session import run_dir
 
 MEETINGS = 3  # seeds of an item that a passage must hold
@@ -200,7 +200,8 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet"))
 
 
+@judging_every_row
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no test item."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

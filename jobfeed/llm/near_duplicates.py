@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobfeed.llm.graph import components
-from jobfeed.llm.words import documents, mix, saved, shingle_sets, split_words, text_slices
+from jobfeed.llm.words import documents, judging_every_row, mix, saved, shingle_sets, split_words, text_slices
 from jobfeed.session import run_dir
 
 BANDS, BAND_ROWS = 32, 4  # a pair at similarity 0.75 shares no band with a chance of 5e-6
@@ -176,20 +176,31 @@ def _with_a_few(members: DataFrame) -> DataFrame:
 
 
 def _packed(members: DataFrame, folder: str) -> DataFrame:
-    """(doc, part, id): each document's block, filled with others of its largest bucket."""
+    """(doc, part, only, id): each document's block, filled with others of its largest bucket.
+
+    A group that fills blocks there has some of its own, and ``only`` names it.
+    """
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
     homes = (members.join(crowds, "bucket").groupBy("doc", "part", "bytes")
              .agg(F.max(F.struct("crowd", "bucket"))["bucket"].alias("home")))
     homes = saved(homes, f"{folder}/homes")
-    slices = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("slices"))
-    return saved(homes.join(slices, "home").select(
-        "doc", "part", F.xxhash64("home", F.pmod(F.xxhash64("doc"), "slices")).alias("id")), f"{folder}/packed")
+    sizes = homes.groupBy("home", "part").agg(F.sum("bytes").alias("bytes"))
+    sizes = sizes.withColumn("only", F.when(F.col("bytes") >= BLOCK_BYTES, F.col("part")))
+    slices = sizes.groupBy("home", "only").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("slices"))
+    slices = sizes.drop("bytes").alias("s").join(slices.alias("n"), (F.col("s.home") == F.col("n.home")) & F.col("s.only").eqNullSafe(
+        F.col("n.only"))).select("s.*", "slices")
+    return saved(homes.join(slices, ["home", "part"]).select(
+        "doc", "part", "only", F.xxhash64("home", "only", F.pmod(F.xxhash64("doc"), "slices")).alias("id")), f"{folder}/packed")
 
 
 def _meeting(members: DataFrame, packed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of blocks with documents in a common bucket, a block with itself included."""
-    met = members.select("bucket", "doc").join(packed, "doc").select("bucket", "id").distinct()
-    return met.toDF("bucket", "a").join(met.toDF("bucket", "b"), "bucket").where("a <= b").select("a", "b").distinct()
+    """Pairs (a, b) of blocks with documents in a common bucket, a block with itself included.
+
+    Blocks that hold one and the same group are not compared: it hangs together already.
+    """
+    met = members.select("bucket", "doc").join(packed, "doc").select("bucket", "id", "only").distinct()
+    return (met.toDF("bucket", "a", "only_a").join(met.toDF("bucket", "b", "only_b"), "bucket")
+            .where("a <= b AND coalesce(only_a != only_b, true)").select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75, miss: float = 1e-6) -> DataFrame:
@@ -245,11 +256,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir))
 
 
+@judging_every_row
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without all but the first of each near-duplicate group.
 
-    One row stays of those that repeat an id.  Rows without an id all stay.
+    One row stays of those that repeat an id.  Rows without an id count as
+    documents after all others.
     """
     kept = near_duplicates(docs).where("kept").select("doc_id")
-    known = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return known.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfeed.llm.words import Words, documents, saved, span_hashes, split_words, text_slices, windows
+from jobfeed.llm.words import (Words, documents, judging_every_row, saved, span_hashes, split_words, text_slices,
+                               windows)
 from jobfeed.session import run_dir
 
 GRAM = 5
@@ -167,8 +168,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+@judging_every_row
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with repeated passages cut out of their texts, a row for each; those without an id stay as they are."""
+    """The documents with repeated passages cut out of their texts, a row for each; those without an id come last."""
     cut = (cut_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
            .select("doc_id", F.col("text").alias("left_text")))
     changed = F.col("left_text").isNotNull()

@@ -129,19 +129,20 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_texts: int = 2500) -> Score
     """Train on at most ``max_texts`` labelled documents, taken by the least hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1).  Rows with a null id or label
-    teach nothing; without any label every score is 0.5.
+    teach nothing, and those that repeat an id teach once; without any label
+    every score is 0.5.
     """
     known = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double")).na.drop()
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    sample = docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id").select("text", "toxic").toArrow()
+    sample = docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id").dropDuplicates(["doc_id"]).select("text", "toxic").toArrow()
     if not len(sample):
         return Scorer(np.zeros(1 << BUCKET_BITS), np.ones(1 << BUCKET_BITS), 0.0)
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
 def toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """(doc_id, score) for every document (doc_id, text); null texts count as empty."""
+    """(doc_id, score) for every row (doc_id, text), repeated ones too; null texts count as empty."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_scores, scorer=scorer), "doc_id long, score double")
 
@@ -164,7 +165,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose toxicity is below 0.5."""
+    """The documents whose toxicity is below 0.5, scored and filtered in one pass; rows need no id."""
     scorer = learn(docs, read_labels(spark, data_dir).where(~held_out()))
-    toxic = toxicity(docs, scorer).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(score_texts(text, scorer))
+    return docs.where(score("text") < 0.5)

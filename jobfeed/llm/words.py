@@ -8,12 +8,16 @@ does not grow with the batch, only with its longest text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobfeed.session import run_dir
 
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -148,5 +152,23 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def judging_every_row(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage that knows documents by their id also judge rows without one.
+
+    Such rows get ids above all others for the time of the stage, and null again after it.
+    """
+    @wraps(stage)
+    def judged(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        last, without = docs.agg(F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
+        if not without:
+            return stage(spark, docs, data_dir)
+        last = -1 if last is None else last
+        own = docs.where("doc_id IS NULL").withColumn("doc_id", F.lit(last).cast("long") + 1 + F.monotonically_increasing_id())
+        own = saved(own, f"{run_dir(spark, 'rows-without-id')}/{stage.__name__}")
+        left = stage(spark, docs.where("doc_id IS NOT NULL").unionByName(own), data_dir)
+        return left.withColumn("doc_id", F.when(F.col("doc_id") <= last, F.col("doc_id")))
+    return judged
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")

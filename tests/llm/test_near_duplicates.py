@@ -85,11 +85,11 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(names[:41], min(names[:41])), **dict.fromkeys(names[41:], min(names[41:]))}
 
 
-def test_rows_without_an_id_stay_and_repeated_rows_are_one_document(spark):
+def test_rows_without_an_id_come_last_and_repeated_rows_are_one_document(spark):
     long = " ".join(f"w{i}" for i in range(30))
     rows = [("a", 1, long), ("a", 1, long), ("b", 2, long), ("c", None, long), ("d", None, long), ("d", None, long),
-            ("e", 3, "alone"), ("e", 3, "alone"), ("f", 4, None)]
+            ("e", 3, "alone"), ("e", 3, "alone"), ("f", 4, None), ("g", None, "other words"), ("h", None, None)]
     docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
     got = drop_near_duplicates(spark, docs, "")
     assert got.columns == docs.columns
-    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], *rows[3:7], rows[8]], key=str)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[i] for i in (0, 6, 8, 9, 10)], key=str)
