@@ -42,9 +42,14 @@ from jobfeed.sources.seeds import expand_seeds as expand_seed_rows
 from jobfeed.sources.tables import read_pages as read_tagged_pages
 from jobfeed.sources.tables import read_table
 from jobfeed.streaming import offers as SO
+from jobfeed.streaming.alerts import read_offer_alerts
+from jobfeed.streaming.alerts import stream_offer_alerts as alert_stream
 from jobfeed.streaming.requests import read_new_requests
 from jobfeed.streaming.requests import stream_new_requests as new_request_stream
 
+# Saved searches whose owners are told about new offers.
+ALERTS = ["infirmier nuit", "cariste permis", "soudeur CDI", "serveur restauration"]
+
 # The run instant stamped on published offers when a job is run without one:
 # fixed, so that reruns give identical files.
 DEFAULT_NOW = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -555,6 +560,14 @@ def stream_new_requests(spark: SparkSession, d: str) -> DataFrame:
     return read_new_requests(spark, out)
 
 
+def stream_offer_alerts(spark: SparkSession, d: str, alerts: list[str] = ALERTS) -> DataFrame:
+    """The offers that saved searches are told about as pages arrive."""
+    out = run_dir(spark, "stream_offer_alerts")
+    pages = SO.page_stream(spark, d, glob="crawl_pages.parquet")
+    SO.run_to_end(alert_stream(pages, _profiles(spark, d), alerts, out, f"{out}/_checkpoint"))
+    return read_offer_alerts(spark, out)
+
+
 # -- offers over time ---------------------------------------------------------
 
 REVISIT_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
