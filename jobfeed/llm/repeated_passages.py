@@ -1,17 +1,16 @@
-"""Repeated passages: every document is parsed against the text of earlier ones.
+"""Repeated passages: words of documents that earlier documents hold in the same order.
 
-This is a relative Lempel-Ziv parse.  The reference is all text of documents
-with a smaller doc_id, indexed in blocks; a document's factors are the
-stretches of it that the index holds, and the words of factors of at least
-``run`` words are duplicates.
+A repeat is a stretch of at least ``run`` words that also stands in a document
+with a smaller doc_id.  It is found as matching blocks, and at its ends as
+matching runs of words.
 
 Blocks are cut by content: each run of ``run`` words picks its least 5-gram as
 anchor, and neighbouring runs with the same anchor form a block.  Equal runs
 have equal anchors wherever they stand, so only blocks whose anchor occurs in
 several documents are indexed.  A block that an earlier document holds word
-for word is a factor as a whole.  What is left are the edges of copied text,
+for word is a repeat as a whole.  What is left are the edges of copied text,
 where blocks with one anchor differ; their runs are compared one by one, which
-makes the result exact at the ends of factors too.
+makes the result exact at the ends of repeats too.
 """
 
 from __future__ import annotations
