@@ -1,22 +1,26 @@
 """Repeated passages: words of documents that earlier documents hold in the same order.
 
-A repeat is a stretch of at least ``run`` words that also stands in a document
-with a smaller doc_id.  It is found as matching blocks, and at its ends as
-matching runs of words.
-
-Blocks are cut by content: each run of ``run`` words picks its least 5-gram as
-anchor, and neighbouring runs with the same anchor form a block.  Equal runs
-have equal anchors wherever they stand, so only blocks whose anchor occurs in
-several documents are indexed.  A block that an earlier document holds word
-for word is a repeat as a whole.  What is left are the edges of copied text,
-where blocks with one anchor differ; their runs are compared one by one, which
-makes the result exact at the ends of repeats too.
+Each document is parsed greedily into factors, the longest passages that stand
+word for word in the index of reference blocks.  A factor of at least ``run``
+words from a document with a smaller doc_id is a repeat.  Where a factor ends,
+the next one may start before that end, so that runs of words across a
+boundary are found too.
+
+Reference blocks are cut by content: each run of ``run`` words picks its least
+5-gram as anchor, and neighbouring runs with the same anchor form a block.
+Equal runs have equal anchors wherever they stand, so only blocks whose anchor
+occurs in several documents are indexed, each at its place in the document with
+the least doc_id.  A text meets the index block by block; where copied text
+begins or ends, blocks with one anchor differ, and their runs are looked up one
+by one.  Matches that go on in the same source are joined before the parse, so
+factors are as long as the index holds their words in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +96,75 @@ def _blocks(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBa
                                                  pa.array(hashes[inner].view(np.int64)))})
 
 
-def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+class Matches(NamedTuple):
+    """Words [start, end) of a document that a source holds from word ``origin`` on."""
+
+    doc: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    source: np.ndarray
+    origin: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Matches:
+        return Matches(*(column[rows] for column in self))
+
+
+def join_matches(matches: Matches) -> Matches:
+    """Join the matches of a document that touch or overlap at the same distance from one source."""
+    shift = matches.start - matches.origin
+    order = np.lexsort((matches.start, shift, matches.source, matches.doc))
+    matches, shift = matches.take(order), shift[order]
+    group = np.zeros(len(order), np.int64)
+    group[_changes(matches.doc, matches.source, shift)] = 1
+    group = np.cumsum(group) << 32  # keeps the positions of different groups apart
+    reach = np.maximum.accumulate(group + matches.end)
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (group + matches.start)[1:] > reach[:-1]
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(order)) - 1
+    return matches.take(first)._replace(end=(reach - group)[last])
+
+
+def parse(matches: Matches) -> Matches:
+    """Factor documents greedily: from each position on, the match that reaches furthest, else the next match."""
+    if not len(matches.doc):
+        return matches
+    matches = join_matches(matches)
+    begin, end = (matches.doc << 32) + matches.start, (matches.doc << 32) + matches.end
+    order = np.lexsort((end, begin))
+    matches, begin, end = matches.take(order), begin[order], end[order]
+    reach = np.maximum.accumulate(end)
+    furthest = np.maximum.accumulate(np.where(end == reach, np.arange(len(end)), 0))
+    last = np.searchsorted(begin, reach, "right") - 1  # the last match that starts before or at the end reached
+    across = reach[last] > reach
+    behind = np.append(begin, begin[-1] + 1)[last + 1]
+    follow = np.where(across, last, np.where(last + 1 < len(begin), np.searchsorted(begin, behind, "right") - 1, -1)).tolist()
+    chosen = [int(np.searchsorted(begin, begin[0], "right")) - 1]
+    while (after := follow[chosen[-1]]) >= 0:
+        chosen.append(after)
+    start = begin[chosen]
+    start[1:] = np.where(across[chosen[:-1]], reach[chosen[:-1]], start[1:])
+    factors = matches.take(furthest[chosen])
+    start -= factors.doc << 32
+    return factors._replace(start=start, origin=factors.origin + start - factors.start)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = batch.column("matches")
+        rows = found.flatten()
+        doc = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+        factors = parse(Matches(doc, *(rows.field(c).to_numpy().astype(np.int64)
+                                       for c in ("start", "end", "source", "origin"))))
+        cut = np.searchsorted(factors.doc, np.arange(len(found) + 1))
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "factors": pa.ListArray.from_arrays(
+            pa.array(cut, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(factors.start, pa.int32()), pa.array(factors.end - factors.start, pa.int32()),
+                 pa.array(factors.source), pa.array(factors.origin, pa.int32())],
+                ["start", "length", "source_id", "source_start"]))})
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of factors out of the texts, each with the white space after it."""
     for batch in batches:
         factors = batch.column("factors")
@@ -103,7 +175,7 @@ def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch
                 if (found := factors[row + i].values) is not None and len(found):
                     start = words.first[i] + found.field("start").to_numpy()
                     np.add.at(depth, start, 1)
-                    np.add.at(depth, start + found.field("length").to_numpy() + run - 1, -1)
+                    np.add.at(depth, start + found.field("length").to_numpy(), -1)
             removed = np.cumsum(depth[:-1]) > 0
             follow = np.append(words.begin[1:], len(data))  # white space up to the next word of the same text
             text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
@@ -121,8 +193,8 @@ def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch
                 "n_words": np.diff(words.first), "n_removed": np.diff(removed_before)})
 
 
-def find_factors(docs: DataFrame, run: int, folder: str) -> DataFrame:
-    """(doc_id, start, length): ``length`` successive runs from word ``start`` that earlier documents hold."""
+def find_matches(docs: DataFrame, run: int, folder: str) -> DataFrame:
+    """(doc_id, start, end, source, origin): words of a document that an earlier one, ``source``, holds at ``origin``."""
     anchors = docs.mapInArrow(partial(_anchors, run=run), "anchor long, doc_id long")
     shared = saved(anchors.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
                    .where("lo < hi").select("anchor"), f"{folder}/anchors")
@@ -131,16 +203,44 @@ def find_factors(docs: DataFrame, run: int, folder: str) -> DataFrame:
     blocks = saved(docs.join(listed, "doc_id").mapInArrow(
         partial(_blocks, run=run),
         "anchor long, block long, doc_id long, start int, length int, runs array<long>"), f"{folder}/blocks")
-    sources = saved(blocks.groupBy("anchor", "block").agg(F.min("doc_id").alias("source")), f"{folder}/sources")
-    whole = blocks.select("block", "doc_id", "start", "length").join(sources, "block").where("doc_id > source")
-    edges = sources.groupBy("anchor").agg(F.min("block").alias("lo"), F.max("block").alias("hi")).where("lo < hi")
-    firsts = sources.join(edges.select("anchor"), "anchor").select("block", F.col("source").alias("doc_id"))
+    first_place = F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("origin")
+    index = saved(blocks.groupBy("anchor", "block").agg(*first_place), f"{folder}/index")
+    whole = (blocks.select("block", "doc_id", "start", "length").join(index.drop("anchor"), "block")
+             .where("doc_id > source"))
+    edges = index.groupBy("anchor").agg(F.min("block").alias("lo"), F.max("block").alias("hi")).where("lo < hi")
+    firsts = index.join(edges.select("anchor"), "anchor").select("block", F.col("source").alias("doc_id"))
     runs = saved(blocks.join(firsts, ["block", "doc_id"])
                  .select("doc_id", "start", F.posexplode("runs").alias("at", "run"))
                  .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "run"), f"{folder}/runs")
-    known = runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("hi")).where("source < hi")
-    single = runs.join(known, "run").where("doc_id > source")
-    return whole.select("doc_id", "start", "length").union(single.select("doc_id", "start", F.lit(1)))
+    known = runs.groupBy("run").agg(*first_place, F.max("doc_id").alias("hi")).where("source < hi").drop("hi")
+    single = runs.join(known, "run").where("doc_id > source").withColumn("length", F.lit(1))
+    columns = "doc_id", "start", (F.col("start") + F.col("length") + (run - 1)).alias("end"), "source", "origin"
+    return whole.select(*columns).union(single.select(*columns))
+
+
+def _factors(docs: DataFrame, run: int) -> DataFrame:
+    folder = run_dir(docs.sparkSession, "repeated-passages")
+    matches = find_matches(docs, run, folder).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end", "source", "origin")).alias("matches"))
+    return saved(matches.mapInArrow(_parse, "doc_id long, factors array<struct<start: int, length: int, "
+                                            "source_id: long, source_start: int>>"), f"{folder}/factors")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+
+
+def repeated_factors(docs: DataFrame, *, run: int = 13) -> DataFrame:
+    """Where each text (doc_id, text) repeats earlier documents, and which.
+
+    Returns doc_id, start and length in words, source_id and source_start: the
+    same words stand in document source_id from word source_start on.  Factors
+    of one document don't overlap; one that is shorter than ``run`` words goes
+    on from a match that begins in the factor before it.  Rows without an id
+    are left out, null and short texts have no factors, and rows that repeat an
+    id count as one document and must repeat its text.
+    """
+    return _factors(_texts(docs), run).select("doc_id", F.inline("factors"))
 
 
 def cut_repeats(docs: DataFrame, *, run: int = 13) -> DataFrame:
@@ -152,12 +252,9 @@ def cut_repeats(docs: DataFrame, *, run: int = 13) -> DataFrame:
     only, and texts shorter than a run, stay.  Rows that repeat an id count as
     one document and must repeat its text.  Other columns are ignored.
     """
-    folder = run_dir(docs.sparkSession, "repeated-passages")
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    factors = saved(find_factors(docs, run, folder).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "length")).alias("factors")), f"{folder}/factors")
-    return docs.join(factors, "doc_id", "left").mapInArrow(
-        partial(_cut, run=run), "doc_id long, text string, n_words long, n_removed long")
+    docs = _texts(docs)
+    return docs.join(_factors(docs, run), "doc_id", "left").mapInArrow(
+        _cut, "doc_id long, text string, n_words long, n_removed long")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
