@@ -33,14 +33,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
                check: bool = True) -> DataFrame:
     """Read one stored table with its declared schema.
 
-    With ``check`` on, the files' own schema is compared first (footer
-    metadata only, no data scan) and a missing, extra or retyped column is an
-    error instead of a silent NULL.
+    With ``check`` on, the files' own schemas are compared first (footers only,
+    read by the executors, no data scan).  A column that one file has in excess
+    or with another type, or that no file has, is an error instead of a silent
+    NULL.  A column that only some files lack reads as NULL there.
     """
     declared = TABLES[name]
     path = table_path(data_dir, name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{name}"
     if check and fmt == "parquet":
-        found = spark.read.parquet(path).schema
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(path).schema
+        except Exception as error:  # Spark has no class of its own for this error
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatch(f"{path}: files differ in the type of a column") from error
         if not _same_shape(found, declared):
             raise SchemaMismatch(f"{path}: expected {declared.simpleString()}, found {found.simpleString()}")
     return spark.read.schema(declared).format(fmt).load(path)

@@ -1,7 +1,9 @@
 """Offer lifetimes, versions, pay and skills on small rows made up for the test."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobfeed.functions.terms import terms_in
@@ -43,6 +45,30 @@ def test_history_merges_equal_versions(spark):
     assert got == [(1, "one", day(1), day(3), None), (2, "two", day(3), None, 2)]
 
 
+@pytest.mark.parametrize("bucket_seconds", [60, 86_400, 10**9])
+def test_history_of_an_offer_fetched_very_often(spark, bucket_seconds):
+    pick = random.Random(3)
+    schema = OFFER_STORE.simpleString()[7:-1].replace(":", " ") + ", fetched_at timestamp, page_id long"
+    fetched = []
+    for page_id in range(1, 400):
+        uid = "hot" if page_id % 3 else pick.choice("abc")
+        at = day(1) + dt.timedelta(seconds=pick.choice([0, 59, 61, 3600, 86_400, 200_000]) + pick.randint(0, 40))
+        fetched.append((uid, pick.choice(["x", "x", "y", None]), at, page_id))
+    rows = [tuple({"uid": u, "title": t}.get(f.name) for f in OFFER_STORE.fields) + (at, p) for u, t, at, p in fetched]
+    want = []
+    for uid in {f[0] for f in fetched}:
+        at_once = {at: (title, p) for u, title, at, p in fetched if u == uid}  # the largest page_id comes last
+        versions = []
+        for at, (title, page_id) in sorted(at_once.items()):
+            if not versions or versions[-1][1] != title:
+                versions.append((at, title, page_id))
+        ends = [v[0] for v in versions[1:]] + [None]
+        want += [(uid, i + 1, at, end, page_id, title) for i, ((at, title, page_id), end) in enumerate(zip(versions, ends))]
+    pages = spark.createDataFrame(rows, schema)
+    history = LC.offer_history(pages.limit(0), pages, bucket_seconds)
+    assert sorted((tuple(r)[:6] for r in history.collect()), key=str) == sorted(want, key=str)
+
+
 def test_pay_amounts(spark):
     texts = {"2 300 €": 2300, "2.300,00 €": 2300, "de 10 à 11,52€/h": 11.52, "2 300 € par mois": 2300,
              "12345.5 €": 12345.5, "selon profil": None, "€ 12": None, None: None}

@@ -13,7 +13,7 @@ PARSING_JOBS = ["extract_offers", "validate_offers", "run_stats", "offer_links",
                 "crawl_frontier", "listing_depth", "listing_link_yield", "advance_cursors", "jsonld_fields",
                 "approx_top_companies", "stale_store_offers", "offer_changes", "latest_offer_version",
                 "offer_field_profile", "reject_trend", "offer_reposts", "page_headings",
-                "repeated_pager_links"]
+                "repeated_pager_links", "offer_history"]
 
 TABLE_JOBS = ["dedupe_requests", "filter_robots", "crawl_coverage", "request_fetch_lag", "refetch_history",
               "status_by_provider_day", "read_pages", "form_requests", "expand_seeds"]
