@@ -23,6 +23,9 @@ from jobfeed.llm.words import saved
 from jobfeed.session import run_dir
 
 SHARD_ROWS, BLOCK_ROWS = 1 << 15, 1 << 12
+PIECE_ROWS = 1 << 11  # points in a row of a stored graph: sorts hold a row of every spilled file in memory
+VISITS = 1 << 8  # enough to keep a cluster busy; beyond, blocks grow, as each visit takes a whole graph along
+PAIRS_AT_ONCE = 1 << 16
 AUDITED = 16  # vectors of each visit that are compared with the whole shard
 SLACK = 1e-4  # single-precision cosines this much below the bound are taken again
 
@@ -43,11 +46,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _build(table: pa.Table) -> pa.Table:
     ids, vectors = table["vec_id"].to_numpy(), _unit(_matrix(table["embedding"]))
     graph = small_world.build(vectors.astype(np.float32))
+    starts = range(0, len(ids), PIECE_ROWS)
+    cut = lambda points: pa.array([points[at:at + PIECE_ROWS].tobytes() for at in starts], pa.binary())
     return pa.table({
-        "dimension": table["dimension"][:1], "shard": table["shard"][:1], "ids": [ids.tobytes()],
-        "vectors": pa.array([vectors.tobytes()], pa.large_binary()).cast(pa.binary()),
-        "layers": [[links.astype(np.int32).tobytes() for links in graph.layers]],
-        "start": pa.array([graph.start], pa.int32())})
+        "dimension": table["dimension"].slice(0, len(starts)), "shard": table["shard"].slice(0, len(starts)),
+        "piece": pa.array(range(len(starts)), pa.int32()), "ids": cut(ids), "vectors": cut(vectors),
+        "links": cut(np.stack(graph.layers, axis=1).astype(np.int32)),
+        "start": pa.array([graph.start] * len(starts), pa.int32())})
 
 
 def adrift(graph: small_world.Graph) -> np.ndarray:
@@ -101,21 +106,35 @@ def search(graph: small_world.Graph, queries: np.ndarray, bound: float) -> tuple
     return np.repeat(np.arange(len(queries)), [len(m) for m in met]), np.concatenate(met)
 
 
-def _visit(graphs: pa.Table, block: pa.Table, cosine: float) -> pa.Table:
-    pairs = {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())}
-    if len(graphs) and len(block):
-        ids = np.frombuffer(graphs["ids"][0].as_py(), np.int64)
-        vectors = np.frombuffer(graphs["vectors"][0].as_py(), np.float64).reshape(len(ids), -1)
-        layers = [np.frombuffer(b, np.int32).reshape(len(ids), -1) for b in graphs["layers"][0].as_py()]
-        graph = small_world.Graph(vectors.astype(np.float32), layers, graphs["start"][0].as_py())
-        own, queries = block["vec_id"].to_numpy(), _unit(_matrix(block["embedding"]))
-        row, point = search(graph, queries.astype(np.float32), cosine - SLACK)
-        keep = own[row] != ids[point]
-        row, point = row[keep], point[keep]
-        sure = np.einsum("pd,pd->p", queries[row], vectors[point]) >= cosine
-        left, right = own[row[sure]], ids[point[sure]]
-        pairs = {"a": np.minimum(left, right), "b": np.maximum(left, right)}
-    return pa.table(pairs)
+def _confirmed(queries: np.ndarray, vectors: np.ndarray, row: np.ndarray, point: np.ndarray, cosine: float) -> np.ndarray:
+    """Which pairs reach ``cosine`` in double precision."""
+    sure = np.zeros(len(row), bool)
+    for at in range(0, len(row), PAIRS_AT_ONCE):
+        some = slice(at, at + PAIRS_AT_ONCE)
+        sure[some] = np.einsum("pd,pd->p", queries[row[some]], vectors[point[some]]) >= cosine
+    return sure
+
+
+def _visit(pieces: pa.Table, block: pa.Table, cosine: float) -> pa.Table:
+    pairs = [pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})]
+    if len(pieces) and len(block):
+        pieces = pieces.sort_by("piece")
+        whole = lambda name, kind: np.frombuffer(b"".join(pieces[name].to_pylist()), kind)
+        ids = whole("ids", np.int64)
+        vectors = whole("vectors", np.float64).reshape(len(ids), -1)
+        links = whole("links", np.int32).reshape(len(ids), -1, small_world.DEGREE)
+        layers = [np.ascontiguousarray(links[:, k]) for k in range(links.shape[1])]
+        graph = small_world.Graph(vectors.astype(np.float32), layers, pieces["start"][0].as_py())
+        for at in range(0, len(block), BLOCK_ROWS):
+            some = block.slice(at, BLOCK_ROWS)
+            own, queries = some["vec_id"].to_numpy(), _unit(_matrix(some["embedding"]))
+            row, point = search(graph, queries.astype(np.float32), cosine - SLACK)
+            keep = own[row] != ids[point]
+            row, point = row[keep], point[keep]
+            sure = _confirmed(queries, vectors, row, point, cosine)
+            left, right = own[row[sure]], ids[point[sure]]
+            pairs.append(pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)}))
+    return pa.concat_tables(pairs)
 
 
 def near_embeddings(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame:
@@ -135,11 +154,12 @@ def near_embeddings(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame
     classes = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                     .withColumn("dimension", F.size("embedding")), f"{folder}/classes")
     count = classes.count()
-    shards, blocks = count // SHARD_ROWS + 1, count // BLOCK_ROWS + 1
+    shards = count // SHARD_ROWS + 1
+    blocks = min(count // BLOCK_ROWS, max(count // SHARD_ROWS, VISITS // shards)) + 1
     place = F.xxhash64("vec_id")
     graphs = saved(classes.select("dimension", F.pmod(place, F.lit(shards)).alias("shard"), "vec_id", "embedding")
                    .groupBy("dimension", "shard").applyInArrow(
-        _build, "dimension int, shard long, ids binary, vectors binary, layers array<binary>, start int"),
+        _build, "dimension int, shard long, piece int, ids binary, vectors binary, links binary, start int"),
         f"{folder}/graphs")
     visits = classes.select("dimension", F.explode(_numbers(shards)).alias("shard"),
                             F.pmod(F.shiftright(place, 20), F.lit(blocks)).alias("block"), "vec_id", "embedding")
