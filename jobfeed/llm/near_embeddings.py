@@ -3,9 +3,10 @@
 Equal vectors are merged first and counted with their number.  The rest is
 dealt into shards by hash, each with a small-world graph of its own, and every
 block of vectors visits every shard.  A search whose beam holds nothing but
-links may have missed some, so its beam is widened; and in each visit some
-vectors, those with links first, are compared with the whole shard, which widens all beams until
-nothing is missing for them.  Cosines are then taken again in double precision.
+links may have missed some, so its vector is compared with the whole shard.  So
+are some vectors of each visit, those with links first, and if a link was missing
+for one of them, all vectors of the visit.  That costs less than wider beams.
+Cosines are then taken again in double precision.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SHARD_ROWS, BLOCK_ROWS = 1 << 15, 1 << 12
 PIECE_ROWS = 1 << 11  # points in a row of a stored graph: sorts hold a row of every spilled file in memory
 VISITS = 1 << 8  # enough to keep a cluster busy; beyond, blocks grow, as each visit takes a whole graph along
 PAIRS_AT_ONCE = 1 << 16
+BEAM = 32
 AUDITED = 16  # vectors of each visit that are compared with the whole shard
 SLACK = 1e-4  # single-precision cosines this much below the bound are taken again
 
@@ -67,42 +69,37 @@ def adrift(graph: small_world.Graph) -> np.ndarray:
     return np.flatnonzero(~reached)
 
 
+def _compared(graph: small_world.Graph, queries: np.ndarray, bound: float) -> list[np.ndarray]:
+    """The points whose cosine reaches ``bound`` for each query, from a comparison with all points."""
+    return [np.flatnonzero(hit) for at in range(0, len(queries), small_world.BATCH)
+            for hit in queries[at:at + small_world.BATCH] @ graph.points.T >= bound]
+
+
 def search(graph: small_world.Graph, queries: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, point) of all pairs whose cosine reaches ``bound``, with beams widened until the audit passes.
+    """(query, point) of all pairs whose cosine reaches ``bound``.
 
-    Points that links don't reach are compared with every query, and a query
-    whose beam would be as wide as the shard is compared with every point.
+    Points that links don't reach are compared with every query.  A query whose
+    beam holds nothing but links is compared with every point, and so are all
+    queries if the audit shows that a search missed a link.
     """
-    met: list = [np.zeros(0, int)] * len(queries)
-    rows, width, everyone, audited = np.arange(len(queries)), 32, 32, None
+    met: list[np.ndarray] = []
+    full = np.zeros(len(queries), bool)
     apart = adrift(graph)
-    while len(rows):
-        again = []
-        step = max(8, min(small_world.BATCH, (1 << 16) // width))
-        for at in range(0, len(rows), step):
-            own = rows[at:at + step]
-            if width >= len(graph.points):
-                for row, hit in zip(own, queries[own] @ graph.points.T >= bound):
-                    met[row] = np.flatnonzero(hit)
-                continue
-            found, cosine = small_world.nearest(graph, queries[own], width)
-            for row, ids, hit in zip(own, found, cosine >= bound):
-                met[row] = ids[hit]
-            if len(apart):
-                for row, hit in zip(own, queries[own] @ graph.points[apart].T >= bound):
-                    met[row] = np.union1d(met[row], apart[hit])
-            again.append(own[cosine[:, -1] >= bound])
-        rows, width = np.concatenate(again) if again else rows[:0], width * 4
-        if not len(rows) and everyone < len(graph.points):
-            if audited is None:
-                # One link may be the vector itself; those with more can show what a search misses.
-                links = np.array([len(m) for m in met])
-                some = np.argsort(-links, kind="stable")[:max(AUDITED, (links > 1).sum())]
-                audited = some[np.linspace(0, len(some) - 1, min(AUDITED, len(some))).astype(int)]
-                wanted = (queries[audited] @ graph.points.T >= bound).sum(axis=1)
-            if any(len(met[a]) < n for a, n in zip(audited, wanted)):
-                everyone *= 4
-                rows, width = np.arange(len(queries)), everyone
+    for at in range(0, len(queries), small_world.BATCH):
+        some = queries[at:at + small_world.BATCH]
+        found, cosine = small_world.nearest(graph, some, BEAM)
+        full[at:at + len(some)] = cosine[:, -1] >= bound
+        beyond = some @ graph.points[apart].T >= bound
+        met += [np.union1d(ids[hit], apart[more]) for ids, hit, more in zip(found, cosine >= bound, beyond)]
+    for row, ids in zip(np.flatnonzero(full), _compared(graph, queries[full], bound)):
+        met[row] = ids
+    # One link may be the vector itself; those with more can show what a search misses.
+    links = np.array([len(m) for m in met])
+    order = np.argsort(-np.where(full, 0, links), kind="stable")
+    order = order[:max(AUDITED, ((links > 1) & ~full).sum())]
+    audited = order[np.linspace(0, len(order) - 1, min(AUDITED, len(order))).astype(int)]
+    if any(len(met[row]) < len(ids) for row, ids in zip(audited, _compared(graph, queries[audited], bound))):
+        met = _compared(graph, queries, bound)
     return np.repeat(np.arange(len(queries)), [len(m) for m in met]), np.concatenate(met)
 
 
@@ -158,6 +155,7 @@ def near_embeddings(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame
     blocks = min(count // BLOCK_ROWS, max(count // SHARD_ROWS, VISITS // shards)) + 1
     place = F.xxhash64("vec_id")
     graphs = saved(classes.select("dimension", F.pmod(place, F.lit(shards)).alias("shard"), "vec_id", "embedding")
+                   .repartition(4 * shards, "dimension", "shard")  # a given number, so that few large graphs aren't built by one task
                    .groupBy("dimension", "shard").applyInArrow(
         _build, "dimension int, shard long, piece int, ids binary, vectors binary, links binary, start int"),
         f"{folder}/graphs")

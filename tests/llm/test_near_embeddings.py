@@ -51,6 +51,23 @@ def test_points_that_no_link_reaches_are_found():
     assert set(zip(row.tolist(), point.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(points @ points.T >= 0.95))))
 
 
+def test_missed_links_are_found_without_wider_beams(monkeypatch):
+    random = np.random.default_rng(6)
+    points = np.repeat(random.normal(size=(30, 24)), 40, axis=0) + random.normal(size=(1200, 24)) * 0.1
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    graph, nearest, widths = small_world.build(points), small_world.nearest, []
+
+    def missing_some(graph, queries, width):
+        widths.append(width)
+        found, cosine = nearest(graph, queries, width)
+        return found[:, ::2], np.where(np.arange(width)[::2] < 12, cosine[:, ::2], -9)
+
+    monkeypatch.setattr(small_world, "nearest", missing_some)
+    row, point = ne.search(graph, points, 0.8)
+    assert set(zip(row.tolist(), point.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(points @ points.T >= 0.8))))
+    assert len(widths) == -(-len(points) // small_world.BATCH)
+
+
 def test_graphs_are_stored_in_small_rows():
     random = np.random.default_rng(4)
     points = random.normal(size=(5000, 16))
