@@ -4,7 +4,9 @@ back each element's markup, and a page never fails its task."""
 from __future__ import annotations
 
 import os
+import re
 import xml.etree.ElementTree as ET
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -73,3 +75,19 @@ def test_pages_of_a_batch_are_repaired_a_few_at_a_time():
     parts = list(repair_html_udf.func(iter([pa.array(pages), pa.array([], pa.string())])))
     assert max(map(len, parts)) < 100
     assert [doc["xml"] for part in parts for doc in part.to_pylist()] == [repair_html(page)[0] for page in pages]
+
+
+def test_plain_tags_need_no_tokenizing_and_give_the_same_document(monkeypatch):
+    page = ('<div class="a" id="b"><p>one<p>two &amp; three<ul><li>x<li data-k="1">y</ul><br><img src="i.png">'
+            '<table><tr><td>1<td>2<tr><td>3</table></div></span>')
+    spaced = re.sub("(<[^>]*)>", r"\1 >", page)  # the tokenizer reads tags with a space before their end
+    assert repair_html(page) == repair_html(spaced)
+    tokenized = []
+    slowly = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: tokenized.append(i) or slowly(self, i))
+    repair_html(page)
+    assert not tokenized
+    odd = '<b id="1" id="2">x</b><a href="?a&amp;b">y</a><script>"</p><p>"</script>'
+    assert repair_html(odd)[0] == ('<doc _i="0"><b _i="1" id="1">x</b><a _i="2" href="?a&amp;b">y</a>'
+                                   '<script _i="3">"&lt;/p&gt;&lt;p&gt;"</script></doc>')
+    assert len(tokenized) == 3
