@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from jobfeed.operators.extract import BUILT_IN
 from jobfeed.plans import queries as Q
 
 PARSING_JOBS = ["extract_offers", "validate_offers", "run_stats", "offer_links", "next_page_links", "dangling_links",
@@ -35,6 +36,11 @@ def test_no_row_pairing_joins(spark, tiny_dir, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("layout", BUILT_IN)
+def test_lookups_find_elements_in_one_step(layout):
+    assert not [path for path in BUILT_IN[layout].paths.values() if "//" in path]
+
+
 def test_extraction_scan_is_pruned_and_filtered(spark, tiny_dir):
     plan = plan_of(Q.extract_offers(spark, tiny_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "html#" in line]
