@@ -41,6 +41,10 @@ def test_lookups_find_elements_in_one_step(layout):
     assert not [path for path in BUILT_IN[layout].paths.values() if "//" in path]
 
 
+def test_emptiness_of_fields_is_told_once_for_a_row(spark, tiny_dir):
+    assert "transform(array(map(" in plan_of(Q.check_required(spark, tiny_dir))
+
+
 def test_extraction_scan_is_pruned_and_filtered(spark, tiny_dir):
     plan = plan_of(Q.extract_offers(spark, tiny_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "html#" in line]
